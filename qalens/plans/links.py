@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalens.operators.graph import bfs_hops, connected_components, pagerank, undirected, vertices_of
+from qalens.sources.storage import shared_dir
 from qalens.sources.tables import scan_table
 
 DUPLICATE = 3
@@ -47,12 +48,15 @@ def linked_post_rank(post_links: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def run_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
     return duplicate_clusters(scan_table(spark, "post_links", root))
 
 
 def run_link_hops_from_hot(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
     return link_hops_from_hot(scan_table(spark, "post_links", root))
 
 
 def run_linked_post_rank(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
     return linked_post_rank(scan_table(spark, "post_links", root))

@@ -13,12 +13,16 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is set."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    """The session's shared folder for stored outputs and checkpoints.
+
+    ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
+    context) wins; without one, a folder under the SQL warehouse, where the
+    session keeps its managed tables, is used. The choice is also set as the
+    context's checkpoint folder so that ``DataFrame.checkpoint`` works.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
