@@ -273,8 +273,10 @@ def user_sessions(questions: DataFrame, answers: DataFrame, comments: DataFrame,
     gap = F.lit(gap_minutes * 60_000_000)
     step = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(w))
     marked = events.withColumn("_new", F.coalesce((step > gap).cast("int"), F.lit(1)))
+    # A range frame gives events at the same instant the same session number,
+    # whatever order the sort leaves them in.
     marked = marked.withColumn("_session", F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        w.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     return marked.groupBy("user_id", "_session").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("events"), F.count_distinct("post_id").alias("distinct_posts"),
