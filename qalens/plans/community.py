@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from qalens.functions.columns import (
     calendar_year,
+    col,
     count_where,
     in_year,
     month_start,
@@ -212,15 +213,25 @@ def squeeze(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, _WS, " "), r"^ | $", "")
 
 
+def clean_age(c: Column | str = "age") -> Column:
+    """Age in years when the text is a whole number, else null."""
+    age = squeeze(col(c))
+    return F.when(age.rlike(r"^[0-9]+$"), age.try_cast("bigint"))
+
+
+def clean_location(c: Column | str = "location") -> Column:
+    """Location with squeezed white space and one space after each comma; blank is null."""
+    loc = squeeze(F.regexp_replace(squeeze(col(c)), r" ?, ?", ", "))
+    return F.when(loc != "", loc)
+
+
 def user_profile_cleanup(users: DataFrame) -> DataFrame:
     """Trimmed names, numeric age, normalised location, activity dates checked."""
-    age = squeeze(F.col("age"))
-    loc = squeeze(F.regexp_replace(squeeze(F.col("location")), r" ?, ?", ", "))
     return users.select(
         F.col("id").alias("user_id"),
         squeeze(F.col("display_name")).alias("display_name"),
-        F.when(age.rlike(r"^[0-9]+$"), age.try_cast("bigint")).alias("age_years"),
-        F.when(loc != "", loc).alias("location"),
+        clean_age("age").alias("age_years"),
+        clean_location("location").alias("location"),
         (F.col("last_access_date") < F.col("creation_date")).alias("access_before_creation"),
     )
 

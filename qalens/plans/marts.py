@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qalens.functions.columns import (
@@ -314,6 +314,64 @@ def feed_snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
                     .alias("score_delta"))
 
 
+# ---------------------------------------------------------------- slowly changing history
+
+
+PROFILE_COLUMNS = ["display_name", "location", "age", "website_url"]
+
+
+def snapshot_sequence(snapshots: DataFrame, at: str = "snapshot_date") -> DataFrame:
+    """Each snapshot instant with the one before and the one after it.
+
+    There is one row per delivered snapshot, so this stays tiny whatever the
+    size of the snapshots themselves.
+    """
+    w = Window.orderBy(at)
+    return (snapshots.select(at).distinct()
+            .select(F.col(at).alias("_at"), F.lag(at).over(w).alias("_prev_at"),
+                    F.lead(at).over(w).alias("_next_at")))
+
+
+def user_scd_history(snapshots: DataFrame, tracked: Iterable[str] = tuple(PROFILE_COLUMNS),
+                     key: str = "id", at: str = "snapshot_date") -> DataFrame:
+    """Type-2 history of profiles across dated snapshots.
+
+    ``snapshots`` holds one row per profile and snapshot instant. A new
+    version starts where a profile first appears, where any tracked column
+    differs from the previous snapshot (nulls compare equal to nulls), and
+    where a profile comes back after missing from a snapshot. A version is
+    valid from its first snapshot up to the first later snapshot that no
+    longer shows it, changed or absent; the latest versions stay open.
+
+    All work is per key: one shuffle on the key, which the repeat removal,
+    the window and the version aggregate all reuse. A profile has at most one
+    row per snapshot, so no key can grow a hot partition.
+    """
+    tracked = list(tracked)
+    present = snapshots.where(F.col(key).isNotNull() & F.col(at).isNotNull())
+    seq = snapshot_sequence(present, at)
+    rows = (present.select(F.col(key).alias("_key"), at, *tracked)
+            .join(seq, F.col(at) == F.col("_at"), "inner")
+            .repartition("_key")
+            .dropDuplicates(["_key", at]))
+    w = Window.partitionBy("_key").orderBy(at)
+    same = F.lit(True)
+    for c in tracked:
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
+    seen_before = F.lag(at).over(w)
+    starts = seen_before.isNull() | ~seen_before.eqNullSafe(F.col("_prev_at")) | ~same
+    flagged = rows.withColumn("_starts", starts.cast("int"))
+    versioned = flagged.withColumn(
+        "version", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long"))
+    out = versioned.groupBy("_key", "version").agg(
+        F.min(at).alias("valid_from"),
+        F.max_by(F.col("_next_at"), F.col(at)).alias("valid_to"),
+        *[F.min_by(F.col(c), F.col(at)).alias(c) for c in tracked],
+    )
+    return out.select(F.col("_key").alias("user_id"), "version", *tracked, "valid_from",
+                      "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
 # ---------------------------------------------------------------- runners
 
 
