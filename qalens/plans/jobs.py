@@ -47,10 +47,7 @@ def refresh_days(spark: SparkSession, questions: DataFrame, path: str,
     as needed, and the table always equals a full rebuild of those days.
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows = marts.daily_tag_metrics(questions)
-    if days is not None:
-        wanted = [d.isoformat() for d in days]
-        rows = rows.where(F.col("day").cast("string").isin(wanted))
+    rows = marts.daily_tag_metrics(questions, None if days is None else list(days))
     rows = rows.withColumn("day", F.col("day").cast("string"))
     rows.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
 

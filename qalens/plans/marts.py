@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qalens.functions.columns import (
@@ -217,16 +217,53 @@ DAILY_SCHEMA = ("day date, tag string, questions bigint, answers bigint, answere
                 "accepted bigint, score_sum bigint")
 
 
-def daily_tag_metrics(questions: DataFrame, day: date | None = None) -> DataFrame:
+MAX_DAY_RANGES = 32
+
+
+def on_days(days: Iterable[date]) -> Column:
+    """Creation instant on any of ``days`` (UTC), in a form the Parquet scan can use.
+
+    Consecutive days merge into one range. Up to ``MAX_DAY_RANGES`` ranges are
+    pushed as they are; beyond that the scan gets the outer bounds and an
+    exact day check runs after it, so the expression stays small.
+    """
+    ordered = sorted(set(days))
+    if not ordered:
+        return F.lit(False)
+    ranges = []
+    for d in ordered:
+        if ranges and ranges[-1][1].toordinal() + 1 == d.toordinal():
+            ranges[-1][1] = d
+        else:
+            ranges.append([d, d])
+
+    def span(first: date, last: date) -> Column:
+        return ((F.col("creation_date") >= utc_instant(first))
+                & (F.col("creation_date") < utc_instant(date.fromordinal(last.toordinal() + 1))))
+
+    if len(ranges) > MAX_DAY_RANGES:
+        return span(ordered[0], ordered[-1]) & utc_date("creation_date").isin(ordered)
+    parts = [span(a, b) for a, b in ranges]
+    while len(parts) > 1:
+        parts = [parts[i] | parts[i + 1] if i + 1 < len(parts) else parts[i]
+                 for i in range(0, len(parts), 2)]
+    return parts[0]
+
+
+def daily_tag_metrics(questions: DataFrame, day: date | Iterable[date] | None = None
+                      ) -> DataFrame:
     """Per-tag counts and sums of current questions created on ``day`` (all days if None).
 
+    ``day`` may also be several days. Every snapshot of a question carries its
+    creation instant, so the day filter runs before the snapshot merge and
+    reaches the scan: a one-day refresh reads only that day's rows.
     Only counts and sums are stored, never rates, so days add up.
     """
-    q = current_questions(questions.select("id", "last_activity_date", "creation_date", "tags",
-                                           "answer_count", "accepted_answer_id", "score"))
+    q = questions.select("id", "last_activity_date", "creation_date", "tags",
+                         "answer_count", "accepted_answer_id", "score")
     if day is not None:
-        q = q.where((F.col("creation_date") >= utc_instant(day))
-                    & (F.col("creation_date") < utc_instant(date.fromordinal(day.toordinal() + 1))))
+        q = q.where(on_days([day] if isinstance(day, date) else day))
+    q = current_questions(q)
     e = q.where(F.col("tags").isNotNull()).select(
         utc_date("creation_date").alias("day"), F.explode(split_tags("tags")).alias("tag"),
         "answer_count", "accepted_answer_id", "score")
