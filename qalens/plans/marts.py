@@ -186,12 +186,13 @@ def partition_profile(spark: SparkSession, path: str, table_name: str = "questio
                       ) -> DataFrame:
     """Whether a written table is partitioned, and its rows per partition.
 
-    Partition columns are discovered from the folder layout; the counts read
-    only the partition column, which Parquet answers from file metadata.
+    The table is listed once. Its partition columns are the ``name=value``
+    folders between ``path`` and a data file, read from the file list Spark
+    already holds for planning; the counts read only the partition column,
+    which Parquet answers from file metadata.
     """
     stored = spark.read.parquet(path)
-    inferred = spark.read.option("basePath", path).parquet(path)
-    part_cols = [c for c in inferred.columns if c not in _file_columns(spark, path)]
+    part_cols = partition_columns(path, stored.inputFiles())
     if not part_cols:
         return stored.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(table_name).alias("table_name"), F.lit(None).cast("string").alias("partition_column"),
@@ -203,11 +204,15 @@ def partition_profile(spark: SparkSession, path: str, table_name: str = "questio
         "partition_value", "rows")
 
 
-def _file_columns(spark: SparkSession, path: str) -> set[str]:
-    files = spark.read.parquet(path).inputFiles()
+def partition_columns(path: str, files: list[str]) -> list[str]:
+    """Names of the ``name=value`` folders between ``path`` and its first data file."""
     if not files:
-        return set()
-    return set(spark.read.parquet(files[0]).columns)
+        return []
+    base = path.rstrip("/").split("/")[-1]
+    parts = files[0].split("/")[:-1]
+    if base in parts:
+        parts = parts[len(parts) - parts[::-1].index(base):]
+    return [seg.split("=", 1)[0] for seg in parts if "=" in seg]
 
 
 # ---------------------------------------------------------------- incremental daily metrics

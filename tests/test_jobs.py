@@ -89,3 +89,20 @@ def test_write_partitioned_round_trip(spark, folder):
     profile = marts.partition_profile(spark, path, "questions").collect()
     assert {r.partition_column for r in profile} == {"creation_day"}
     assert sum(r.rows for r in profile) == cur.count()
+
+
+def test_partition_profile_of_unpartitioned_table(spark, odd):
+    q = scan_table(spark, "questions", odd)
+    path = _scratch() + "/plain"
+    q.write.parquet(path)
+    profile = marts.partition_profile(spark, path, "questions").collect()
+    assert len(profile) == 1
+    assert profile[0].partition_column is None and profile[0].partition_value is None
+    assert profile[0].rows == q.count()
+
+
+def test_partition_columns_from_file_paths():
+    files = ["file:/data/env=prod/questions/creation_day=2020-01-01/part-0.parquet"]
+    assert marts.partition_columns("/data/env=prod/questions", files) == ["creation_day"]
+    assert marts.partition_columns("/data/q", ["file:/data/q/part-0.parquet"]) == []
+    assert marts.partition_columns("/data/q", []) == []
