@@ -414,6 +414,45 @@ def closure_rate_by_tag(questions: DataFrame, history: DataFrame, min_questions:
     ).where(F.col("questions") >= min_questions)
 
 
+EDIT_TYPES = (4, 5, 6)  # post history types: edit of title, body, tags
+CLOSE_TYPE = 10  # post history type: post closed
+
+
+def question_lifecycle(questions: DataFrame, answers: DataFrame, history: DataFrame) -> DataFrame:
+    """Per current question the instants of its first answer, acceptance, first
+    edit and first closing, and the whole minutes from creation to each.
+
+    The answer and history sides are grouped minimums on the question id,
+    partial on the map side, so a question with very many answers or edits
+    sends one row per partition through the shuffle. Both come out hashed on
+    the question id, as do the current questions, so their joins need no
+    further exchange; only the acceptance lookup is keyed on the answer id.
+    The accepted instant is the accepted answer's creation, null when that
+    answer is not delivered. Minutes may be negative where clocks disagree.
+    """
+    q = current_questions(questions.select("id", "last_activity_date", "creation_date",
+                                           "accepted_answer_id"))
+    a = answers.where(F.col("parent_id").isNotNull() & F.col("id").isNotNull())
+    first_answer = a.groupBy(F.col("parent_id").alias("id")).agg(
+        F.min("creation_date").alias("first_answer_date"))
+    answered_at = a.groupBy(F.col("id").alias("accepted_answer_id")).agg(
+        F.min("creation_date").alias("accepted_date"))
+    h = history.where(F.col("post_id").isNotNull())
+    kind = F.col("post_history_type_id")
+    events = h.groupBy(F.col("post_id").alias("id")).agg(
+        F.min(F.when(kind.isin(*EDIT_TYPES), F.col("creation_date"))).alias("first_edit_date"),
+        F.min(F.when(kind == CLOSE_TYPE, F.col("creation_date"))).alias("first_closed_date"))
+    j = q.join(answered_at, "accepted_answer_id", "left").join(first_answer, "id", "left") \
+        .join(events, "id", "left")
+    return j.select(
+        F.col("id").alias("question_id"), "creation_date", "first_answer_date", "accepted_date",
+        "first_edit_date", "first_closed_date",
+        whole_minutes("creation_date", "first_answer_date").alias("minutes_to_first_answer"),
+        whole_minutes("creation_date", "accepted_date").alias("minutes_to_acceptance"),
+        whole_minutes("creation_date", "first_edit_date").alias("minutes_to_first_edit"),
+        whole_minutes("creation_date", "first_closed_date").alias("minutes_to_close"))
+
+
 def badge_summary(badges: DataFrame) -> DataFrame:
     """Awards, holders and first and last award per badge name and class."""
     return badges.groupBy("name", "class", "tag_based").agg(
@@ -571,6 +610,11 @@ def run_closure_rate_by_tag(spark, root):
     return closure_rate_by_tag(_t(spark, root, "questions"), _t(spark, root, "post_history"))
 
 
+def run_question_lifecycle(spark, root):
+    return question_lifecycle(_t(spark, root, "questions"), _t(spark, root, "answers"),
+                              _t(spark, root, "post_history"))
+
+
 def run_badge_summary(spark, root):
     return badge_summary(_t(spark, root, "badges"))
 
