@@ -24,6 +24,7 @@ from qalens.functions.columns import (
     rounded_mean,
     rounded_ratio,
     share_pct,
+    utc_date,
     utc_instant,
     whole_days_floor,
     whole_minutes,
@@ -152,6 +153,77 @@ def tag_experts(answers: DataFrame, questions: DataFrame, min_tag_questions: int
     return ranked.select("tag", "rank", "user_id", "answers", "accepted")
 
 
+# ---------------------------------------------------------------- reputation
+
+# Reputation rules of the public Q&A sites, in points per vote: every account
+# starts at 1; an up vote on an answer gives its owner 10, on a question 5
+# before 2019-11-13 and 10 from then on; a down vote takes 2; an accepted
+# answer gives its owner 15 and the asker who accepted it 2, nothing when
+# both are the same user. Up-vote points count at most 200 per user and day.
+START_REPUTATION = 1
+ANSWER_UP = 10
+QUESTION_UP_BEFORE = 5
+QUESTION_UP = 10
+QUESTION_UP_CHANGE = "2019-11-13"
+DOWN = -2
+ACCEPTED = 15
+ACCEPTING = 2
+DAILY_UP_CAP = 200
+ACCEPT_VOTE, UP_VOTE, DOWN_VOTE = 1, 2, 3  # vote_type_id values
+
+
+def reputation_from_votes(votes: DataFrame, questions: DataFrame, answers: DataFrame,
+                          users: DataFrame) -> DataFrame:
+    """Each user's reputation rebuilt from the votes on their posts, against the
+    stored value.
+
+    Votes are first counted per (post, day, type) with map-side partial
+    aggregation, so a post that draws a large share of all votes is one row
+    per day before it meets the post owners. Points are then summed per
+    (user, day), where the daily cap on up-vote points applies, and per user.
+    Users known only as post owners appear with a null stored reputation;
+    users without any vote keep the starting value.
+    """
+    v = votes.where(F.col("post_id").isNotNull()
+                    & F.col("vote_type_id").isin(ACCEPT_VOTE, UP_VOTE, DOWN_VOTE))
+    per_post = v.groupBy("post_id", utc_date("creation_date").alias("day"), "vote_type_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    q = current_questions(questions.select("id", "last_activity_date", "owner_user_id")).select(
+        "id", "owner_user_id")
+    a = distinct_by_id(answers.select("id", "owner_user_id", "parent_id"))
+    askers = q.select(F.col("id").alias("parent_id"), F.col("owner_user_id").alias("_asker"))
+    posts = q.select("id", "owner_user_id", F.lit(False).alias("_answer"),
+                     F.lit(None).cast("long").alias("_asker")).unionByName(
+        a.join(askers, "parent_id", "left").select(
+            "id", "owner_user_id", F.lit(True).alias("_answer"), "_asker"))
+    j = per_post.join(posts, per_post["post_id"] == posts["id"])
+    kind = F.col("vote_type_id")
+    n = F.col("_n")
+    up_each = F.when(F.col("_answer"), F.lit(ANSWER_UP)).when(
+        F.col("day") < F.lit(QUESTION_UP_CHANGE).cast("date"), F.lit(QUESTION_UP_BEFORE)
+    ).otherwise(F.lit(QUESTION_UP))
+    accepted = (kind == ACCEPT_VOTE) & F.col("_answer") & (
+        F.col("_asker").isNull() | (F.col("_asker") != F.col("owner_user_id")))
+    to_owner = j.select(
+        F.col("owner_user_id").alias("user_id"), "day",
+        F.when(kind == UP_VOTE, n * up_each).otherwise(F.lit(0)).alias("_up"),
+        (F.when(kind == DOWN_VOTE, n * F.lit(DOWN))
+         .when(accepted, n * F.lit(ACCEPTED)).otherwise(F.lit(0))).alias("_other"))
+    to_asker = j.where(accepted & F.col("_asker").isNotNull()).select(
+        F.col("_asker").alias("user_id"), "day", F.lit(0).cast("long").alias("_up"),
+        (n * F.lit(ACCEPTING)).alias("_other"))
+    gains = to_owner.unionByName(to_asker).where(F.col("user_id").isNotNull())
+    daily = gains.groupBy("user_id", "day").agg(
+        (F.least(F.sum("_up"), F.lit(DAILY_UP_CAP)) + F.sum("_other")).alias("_points"))
+    rebuilt = daily.groupBy("user_id").agg(F.sum("_points").alias("_points"))
+    stored = distinct_by_id(users.select("id", "reputation")).select(
+        F.col("id").alias("user_id"), F.col("reputation").alias("stored_reputation"))
+    out = stored.join(rebuilt, "user_id", "full")
+    rebuilt_rep = (F.lit(START_REPUTATION) + F.coalesce(F.col("_points"), F.lit(0))).cast("long")
+    return out.select("user_id", "stored_reputation", rebuilt_rep.alias("rebuilt_reputation"),
+                      (F.col("stored_reputation") - rebuilt_rep).alias("difference"))
+
+
 # ---------------------------------------------------------------- users
 
 
@@ -563,6 +635,11 @@ def run_tag_experts(spark, root):
     return tag_experts(_t(spark, root, "answers"), _t(spark, root, "questions"))
 
 
+def run_reputation_from_votes(spark, root):
+    return reputation_from_votes(*[_t(spark, root, n) for n in
+                                   ("votes", "questions", "answers", "users")])
+
+
 def run_user_activity_summary(spark, root):
     return user_activity_summary(*[_t(spark, root, n) for n in
                                    ("users", "questions", "answers", "comments", "badges")])
