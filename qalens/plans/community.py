@@ -33,6 +33,7 @@ from qalens.operators.dedup import current_questions, distinct_by_id
 from qalens.operators.metrics import top_k_per_group
 from qalens.operators.quantiles import exact_quantiles
 from qalens.operators.tags import explode_tag_set
+from qalens.sources.storage import shared_dir
 from qalens.sources.tables import scan_table
 
 
@@ -352,18 +353,72 @@ def user_sessions(questions: DataFrame, answers: DataFrame, comments: DataFrame,
                        .select("id", "user_id", "creation_date", "post_id")).select(
             "user_id", F.col("creation_date").alias("ts"), "post_id"),
     ]).where(F.col("user_id").isNotNull() & (F.col("user_id") != -1) & F.col("ts").isNotNull())
-    w = Window.partitionBy("user_id").orderBy("ts")
-    gap = F.lit(gap_minutes * 60_000_000)
-    step = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(w))
-    marked = events.withColumn("_new", F.coalesce((step > gap).cast("int"), F.lit(1)))
-    # A range frame gives events at the same instant the same session number,
+    return sessionize(events, gap_minutes * 60_000_000)
+
+
+def sessionize(events: DataFrame, gap_micros: int, bucket_micros: int = 3_600_000_000
+               ) -> DataFrame:
+    """Sessions of (user_id, ts, post_id) events: a session ends when the next
+    event comes more than ``gap_micros`` after the previous one.
+
+    A user's timeline is cut into fixed buckets of ``bucket_micros`` so that a
+    very active user is spread over many tasks instead of one window:
+
+    1. Inside each (user, bucket) a window marks where a gap opens a new
+       local session and gives every event its local session's start.
+    2. Each bucket is summarised by its first and last instant, the start of
+       its last local session and whether it holds only one. A window per
+       user over these summaries, at most one row per non-empty bucket, so
+       bounded by the time span and not by the number of events, finds
+       whether a bucket's first session continues the previous bucket's last
+       one and carries the true start forward across such chains.
+    3. Events take the carried start for their bucket's first local session
+       and are grouped by (user, session start); the counts run partially on
+       the map side.
+
+    Events at one instant always share a session.
+    """
+    ts_us = F.unix_micros("ts")
+    e = events.withColumn("_bucket", F.floor(ts_us / F.lit(bucket_micros)).cast("long"))
+    w = Window.partitionBy("user_id", "_bucket").orderBy("ts")
+    step = ts_us - F.unix_micros(F.lag("ts").over(w))
+    e = e.withColumn("_new", F.coalesce((step > F.lit(gap_micros)).cast("int"), F.lit(1)))
+    # Range frames give events at the same instant the same local session,
     # whatever order the sort leaves them in.
-    marked = marked.withColumn("_session", F.sum("_new").over(
-        w.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-    return marked.groupBy("user_id", "_session").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"), F.count_distinct("post_id").alias("distinct_posts"),
-    ).drop("_session")
+    upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    e = e.withColumn("_local", F.sum("_new").over(upto)).withColumn(
+        "_local_start", F.last(F.when(F.col("_new") == 1, F.col("ts")), ignorenulls=True).over(upto))
+    # The marked events feed both the bucket summaries and the final grouping;
+    # storing them once in the shared checkpoint folder runs the scans, the
+    # de-duplication and the windows once. The stored copy keeps its hash
+    # partitioning on (user, bucket), so neither consumer shuffles it again.
+    shared_dir(events.sparkSession)
+    e = e.select("user_id", "ts", "post_id", "_bucket", "_local", "_local_start").checkpoint()
+
+    buckets = e.groupBy("user_id", "_bucket").agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+        F.max("_local").alias("_locals"), F.max("_local_start").alias("_last_start"))
+    wb = Window.partitionBy("user_id").orderBy("_bucket")
+    joined_prev = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(wb)) <= F.lit(gap_micros)
+    buckets = buckets.withColumn("_joins", F.coalesce(joined_prev, F.lit(False)))
+    # Start of each bucket's last session: its own last local start, or when
+    # the bucket is one session continuing the previous one, whatever that
+    # one's last session started at.
+    single = F.col("_locals") == 1
+    own = F.when(~(single & F.col("_joins")),
+                 F.when(single, F.col("_first")).otherwise(F.col("_last_start")))
+    buckets = buckets.withColumn("_carry", F.last(own, ignorenulls=True).over(
+        wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    buckets = buckets.select(
+        "user_id", "_bucket",
+        F.when(F.col("_joins"), F.lag("_carry").over(wb)).otherwise(F.col("_first"))
+        .alias("_first_start"))
+
+    j = e.join(buckets, ["user_id", "_bucket"])
+    start = F.when(F.col("_local") == 1, F.col("_first_start")).otherwise(F.col("_local_start"))
+    return j.groupBy("user_id", start.alias("session_start")).agg(
+        F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("events"),
+        F.count_distinct("post_id").alias("distinct_posts"))
 
 
 # ---------------------------------------------------------------- engagement
