@@ -31,6 +31,7 @@ from qalens.functions.columns import (
 )
 from qalens.operators.dedup import current_questions, distinct_by_id
 from qalens.operators.metrics import top_k_per_group
+from qalens.operators.ordering import position_within
 from qalens.operators.quantiles import exact_quantiles
 from qalens.operators.tags import explode_tag_set
 from qalens.sources.storage import shared_dir
@@ -55,10 +56,11 @@ def answer_rank_in_question(answers: DataFrame, questions: DataFrame) -> DataFra
         "accepted_answer_id")
     a = _answers(answers, "parent_id", "creation_date")
     j = a.join(q, a["parent_id"] == q["question_id"], "inner")
-    w = Window.partitionBy("question_id").orderBy("creation_date", "id")
+    # Numbered in day buckets per question, so a question with a very large
+    # share of all answers is not one task.
+    j = position_within(j, "question_id", "creation_date", "id", "arrival_rank")
     return j.select(
-        F.col("id").alias("answer_id"), "question_id",
-        F.row_number().over(w).cast("long").alias("arrival_rank"),
+        F.col("id").alias("answer_id"), "question_id", "arrival_rank",
         whole_minutes("_asked", "creation_date").alias("minutes_after_question"),
         F.coalesce(F.col("id") == F.col("accepted_answer_id"), F.lit(False)).alias("is_accepted"),
     )

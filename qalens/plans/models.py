@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Bucketizer, HashingTF, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalens.functions.columns import (
@@ -28,6 +28,7 @@ from qalens.functions.columns import (
 )
 from qalens.operators.dedup import current_questions
 from qalens.operators.metrics import top_k_per_group
+from qalens.operators.ordering import position_within
 from qalens.sources.storage import job_dir
 from qalens.sources.tables import scan_table
 
@@ -47,8 +48,10 @@ def asking_features(questions: DataFrame) -> DataFrame:
         F.col("body").contains("<pre><code>").alias("_code")))
     title = F.col("title")
     tags = F.col("tags")
-    earlier = Window.partitionBy("owner_user_id").orderBy("creation_date")
-    prior = F.when(F.col("owner_user_id").isNull(), F.lit(0)).otherwise(F.rank().over(earlier) - 1)
+    # Questions the owner asked before: rank in the owner's time order, counted
+    # in day buckets so that a very prolific owner is spread over many tasks.
+    q = position_within(q, "owner_user_id", "creation_date", None, "_asked_rank")
+    prior = F.when(F.col("owner_user_id").isNull(), F.lit(0)).otherwise(F.col("_asked_rank") - 1)
     return q.select(
         F.col("id").alias("question_id"), "creation_date", "accepted_answer_id",
         F.array_remove(F.split(F.lower(F.coalesce(tags, F.lit(""))), "[|]", -1), "").alias("tag_list"),
