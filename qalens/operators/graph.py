@@ -8,6 +8,8 @@ round, not the whole history. Only tiny convergence figures reach the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,32 +27,38 @@ def vertices_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
         edges.select(F.col(dst).alias("v"))).where(F.col("v").isNotNull()).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Smallest vertex id of each vertex's component, by min-label propagation.
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest vertex id of each vertex's component, by alternating star contraction.
 
-    Every round a vertex takes the smallest label among itself and its
-    neighbours, then jumps to its label's label (pointer jumping), which cuts
-    the rounds on long chains to about the logarithm of their length.
-    ``edges`` must hold both directions.
+    Each round first ties every vertex's larger neighbours to its smallest
+    neighbour, then every vertex's smaller neighbours to their smallest. Both
+    steps keep components as they are and halve long chains, so the rounds
+    grow with the logarithm of the longest chain. The loop ends when a round
+    changes nothing: every edge then runs from a vertex to its component's
+    smallest. A vertex without edges is its own component.
     """
-    labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        from_nbrs = edges.join(labels, edges["src"] == labels["v"]).select(
-            F.col("dst").alias("v"), "label")
-        best = labels.unionByName(from_nbrs).groupBy("v").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
-        jumped = best.join(hop, best["label"] == hop["_lv"], "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.select(F.col("v"), F.col("label").alias("_old")), "v") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    links = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).where(
+        F.col("src") != F.col("dst")).distinct().checkpoint()
+    before = None
+    while True:
+        mark = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))).first()
+        if mark == before or mark[0] == 0:
             break
-    return labels
-
-
-def bfs_hops(edges: DataFrame, source, max_rounds: int = 10_000) -> DataFrame:
+        before = mark
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.min("dst").alias("_m"))
+        large = both.where(F.col("dst") > F.col("src")).join(least, "src").select(
+            F.col("dst").alias("src"), F.least("_m", "src").alias("dst")).distinct()
+        least = large.groupBy("src").agg(F.min("dst").alias("_m"))
+        small = large.join(least, "src").select(
+            F.explode(F.array(F.struct("src", F.col("_m").alias("dst")),
+                              F.struct(F.col("dst").alias("src"), F.col("_m").alias("dst")))).alias("e")).select("e.*")
+        links = small.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    return vertices.select("v").join(links.select(F.col("src").alias("v"), F.col("dst").alias("_root")), "v", "left").select(
+        "v", F.coalesce("_root", "v").alias("label"))
+
+
+def bfs_hops(edges: DataFrame, source) -> DataFrame:
     """Fewest hops from ``source`` to every reachable vertex (edges both ways).
 
     ``source`` is a one-row DataFrame with column ``v`` or a literal id.
@@ -61,7 +69,7 @@ def bfs_hops(edges: DataFrame, source, max_rounds: int = 10_000) -> DataFrame:
         frontier = edges.sparkSession.range(1).select(F.lit(source).cast("long").alias("v"))
     visited = frontier.select("v", F.lit(0).cast("long").alias("hops")).checkpoint()
     frontier = visited.select("v")
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         nxt = edges.join(frontier, edges["src"] == frontier["v"], "left_semi").select(
             F.col("dst").alias("v")).distinct()
         nxt = nxt.join(visited, "v", "left_anti").checkpoint()
@@ -74,7 +82,7 @@ def bfs_hops(edges: DataFrame, source, max_rounds: int = 10_000) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
-             max_rounds: int = 1000, check_every: int = 10) -> DataFrame:
+             check_every: int = 10) -> DataFrame:
     """PageRank over directed edges (``src`` -> ``dst``, distinct, no self loops).
 
     A vertex without out-edges spreads its rank evenly over all vertices, so
@@ -90,7 +98,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
         "v", F.coalesce("deg", F.lit(0)).alias("deg")).checkpoint()
     ranks = base.select("v", "deg", F.lit(1.0 / n).alias("rank")).checkpoint()
     teleport = (1.0 - damping) / n
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         dangling = ranks.where(F.col("deg") == 0).agg(
             F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
         contrib = edges.join(ranks.where(F.col("deg") > 0), edges["src"] == ranks["v"]).groupBy(

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from qalens.operators.graph import connected_components, vertices_of
 from qalens.plans import links
 from tests.conftest import data_dir
 
@@ -99,3 +100,11 @@ def test_pagerank_matches_dense_power_iteration(spark):
         assert abs(got[v].rank - r[idx[v]]) <= 1e-6 * r[idx[v]]
     inl = e.groupby("related_post_id").post_id.nunique()
     assert all(got[v].in_links == int(inl.get(v, 0)) for v in verts)
+
+
+def test_components_of_a_long_chain_in_awkward_order(spark):
+    # Made-up chain 1-400-399-...-2: the smallest vertex sits at one end.
+    order = [1, *range(400, 1, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    labels = connected_components(vertices_of(edges), edges).collect()
+    assert len(labels) == 400 and {r.label for r in labels} == {1}
