@@ -59,7 +59,7 @@ def _long_word(data: np.ndarray) -> int:
     return total % 2**64
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     out = np.empty(len(starts), np.uint64)
     up, down, low = _powers(_BASE), _powers(_INVERSE), 0
     while low < len(starts):
@@ -78,8 +78,17 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return mixed(out)
 
 
-def words(texts: pa.Array, belongs: np.ndarray) -> Words:
-    """Fingerprints of the maximal runs of bytes that ``belongs`` marks; a null text has none."""
+class Runs(NamedTuple):
+    """Runs of bytes in several texts: run i is ``data[starts[i]:ends[i]]``, text r is ``data[bounds[r]:bounds[r + 1]]``."""
+
+    data: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def runs(texts: pa.Array, belongs: np.ndarray) -> Runs:
+    """The maximal runs of bytes that ``belongs`` marks; a null text has none."""
     texts = texts.cast(pa.large_string()).fill_null("")
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
@@ -92,8 +101,13 @@ def words(texts: pa.Array, belongs: np.ndarray) -> Words:
     starts[1:] |= inside[1:] & ~inside[:-1]
     ends = inside & edge[1:]
     ends[:-1] |= inside[:-1] & ~inside[1:]
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    return Words(np.searchsorted(starts, bounds), _hashes(data, starts, ends))
+    return Runs(data, bounds, np.flatnonzero(starts), np.flatnonzero(ends) + 1)
+
+
+def words(texts: pa.Array, belongs: np.ndarray) -> Words:
+    """Fingerprints of the maximal runs of bytes that ``belongs`` marks; a null text has none."""
+    found = runs(texts, belongs)
+    return Words(np.searchsorted(found.starts, found.bounds), hashes(found.data, found.starts, found.ends))
 
 
 def grams(found: Words, size: int) -> Words:

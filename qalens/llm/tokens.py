@@ -1,64 +1,26 @@
-"""Token ids of many texts with a public tokenizer, computed once per distinct word."""
+"""Token ids of texts with a public byte-level tokenizer."""
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from functools import lru_cache
 
-import numpy as np
-from tokenizers import Tokenizer
+import tiktoken
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_CACHED_WORDS = 400_000
-_INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: Ranks of the vocabulary in byte_bpe_50k.json; they give the same ids, several times faster.
+DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def tokenizer_text(path: str | None = None) -> str:
-    """The tokenizer's definition; by default the byte-level one in the folder named by TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER), encoding="utf-8") as file:
+def tokenizer_ranks(path: str | None = None) -> bytes:
+    """The content of a rank file; by default the one in the folder named by TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS), "rb") as file:
         return file.read()
 
 
-class Encoder:
-    """Encodes texts as a byte-level tokenizer does.
-
-    Such a tokenizer never joins what stands before a single space with what
-    follows, so a text's ids are those of its words in a row. Control strings in
-    texts are ordinary text.
-    """
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.first: dict[str, bytes | None] = {}
-        self.later: dict[str, bytes | None] = {}
-
-    def _learn(self, known: dict[str, bytes | None], words: set[str], space: str) -> None:
-        new = [w for w in words if w not in known]
-        if len(known) + len(new) > _CACHED_WORDS:
-            known.clear()
-            new = list(words)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([space + w for w in new], add_special_tokens=False)):
-            known[word] = np.array(found.ids, np.uint32).tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        if not text:
-            return np.zeros(0, np.uint32)
-        words = text.split(" ")
-        if "" in words or any(w[0].isspace() or w[-1].isspace() for w in words):
-            words = _INNER_SPACE.split(text)
-        head = words.pop(0)
-        try:
-            return np.frombuffer(self.first[head] + b"".join(map(self.later.__getitem__, words)), np.uint32)
-        except KeyError:
-            self._learn(self.first, {head}, "")
-            self._learn(self.later, set(words), " ")
-            return np.frombuffer(self.first[head] + b"".join(map(self.later.__getitem__, words)), np.uint32)
-
-
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
-    """One encoder per process, so that its words stay known from batch to batch."""
-    return Encoder(definition)
+def tokenizer(ranks: bytes) -> tiktoken.Encoding:
+    """One tokenizer per process. Control strings in texts are ordinary text to it."""
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
