@@ -7,9 +7,9 @@ on all coordinates of a band meet in a bucket, and every link is confirmed on
 the full shingle sets.
 
 Only one link per document and bucket is tested at first, the one to the
-bucket's smallest document. What is left to test are documents of one bucket
-that are not connected yet. So a bucket of many copies costs a number of checks
-in proportion to its size.
+bucket's head. Documents of one bucket that are not connected then are tested
+where their rarest shingles leave a link possible. So a bucket of many copies
+costs a number of checks in proportion to its size.
 """
 
 from __future__ import annotations
@@ -117,6 +117,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
+def _sharing_rare(documents: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents of different groups that may share ``percent`` % of their shingles' union.
+
+    Each set is sorted, rare shingles first. Two sets can only share what follows
+    their first common shingle, so pairs for which that is too little don't meet:
+    neither texts without a link nor copies that each have edits of their own.
+    """
+    shingles = documents.join(sets, "doc").select("doc", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ordered = shingles.join(counts, "shingle", "left").groupBy("doc", "group", "size").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("all"))
+    first = stored(ordered.select("doc", "group", "size", F.posexplode("all").alias("at", "one")).where(
+        (F.col("one.n") > 1) & (100 * (F.col("size") - F.col("at")) >= percent * F.col("size"))).select(
+        "doc", "group", "size", (F.col("size") - F.col("at")).alias("rest"), "one.shingle"), "rare_shingles")
+    side = lambda x: first.select(F.col("doc").alias(x), F.col("group").alias(f"g{x}"), F.col("size").alias(f"s{x}"),
+                                  F.col("rest").alias(f"r{x}"), "shingle")
+    return side("a").join(side("b"), "shingle").where(
+        (F.col("ga") != F.col("gb")) & (F.col("a") > F.col("b"))
+        & ((100 + percent) * F.least("ra", "rb") >= percent * (F.col("sa") + F.col("sb")))).select("a", "b").distinct()
+
+
 def near_duplicates(documents: DataFrame, percent: int = 75, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Each document's group of near duplicates.
 
@@ -144,27 +165,28 @@ def near_duplicates(documents: DataFrame, percent: int = 75, bands: int = BANDS,
         F.col("doc_id").alias("src"), F.col("first").alias("dst"))
     places = linked.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
         F.col("doc_id").alias("doc"), F.posexplode("bands").alias("band", "key"))
-    heads = places.groupBy("band", "key").agg(F.min("doc").alias("head"), F.max("doc").alias("last")).where(
-        F.col("head") != F.col("last")).select("band", "key", "head")
-    shared = stored(places.join(heads, ["band", "key"]), "buckets")
+    buckets = places.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(places.join(buckets, ["band", "key"]), "buckets")
 
+    # A bucket's head is the document that meets the most others, as a text that copies were edited from does.
+    company = shared.groupBy("doc").agg(F.sum("n").alias("company"))
+    heads = shared.join(company, "doc").groupBy("band", "key").agg(
+        F.max(F.struct("company", (-F.col("doc")).alias("doc"))).alias("head")).select("band", "key", (-F.col("head.doc")).alias("head"))
     members = shared.select("doc").distinct()
     sets = stored(texts.join(members, texts["doc_id"] == members["doc"], "left_semi").mapInArrow(
         _shingled, "doc long, shingles array<long>"), "shingles")
-    tested = shared.where(F.col("doc") != F.col("head")).select(F.col("doc").alias("a"), F.col("head").alias("b")).distinct()
+    tested = shared.join(heads, ["band", "key"]).where(F.col("doc") != F.col("head")).select(
+        F.greatest("doc", "head").alias("a"), F.least("doc", "head").alias("b")).distinct()
     links = stored(copies.unionByName(_confirmed(tested, sets, percent)), "links")
 
     # Documents of one bucket that these links leave apart.
     groups = connected_components(members.select(F.col("doc").alias("v")), links).select(
         F.col("v").alias("doc"), F.col("label").alias("group"))
-    apart = stored(shared.join(groups, "doc"), "bucket_groups")
-    main = apart.where(F.col("doc") == F.col("head")).select("band", "key", F.col("group").alias("main")).distinct()
-    outside = apart.join(main, ["band", "key"]).where(F.col("group") != F.col("main")).select(
-        "band", "key", F.col("doc").alias("a"), F.col("group").alias("ga"))
-    rest = outside.join(apart.where(F.col("doc") != F.col("head")).select(
-        "band", "key", F.col("doc").alias("b"), F.col("group").alias("gb")), ["band", "key"]).where(
-        F.col("ga") != F.col("gb")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = links.unionByName(_confirmed(rest, sets, percent))
+    placed = shared.join(groups, "doc")
+    mixed = placed.groupBy("band", "key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where(
+        F.col("least") != F.col("most")).select("band", "key")
+    apart = stored(placed.join(mixed, ["band", "key"]).select("doc", "group").distinct(), "apart")
+    links = links.unionByName(_confirmed(_sharing_rare(apart, sets, percent), sets, percent))
 
     ends = links.select(F.explode(F.array("src", "dst")).alias("v")).distinct()
     labels = connected_components(ends, stored(links, "all_links")).where(F.col("v") != F.col("label"))
