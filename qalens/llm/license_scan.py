@@ -88,8 +88,9 @@ def license_spans(documents: DataFrame, phrases: list[tuple[str, str]] = PHRASES
     texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                              F.col("text").cast("string").alias("text"))
     rolled = texts.mapInArrow(_rolled, "row long, doc_id long, n_words long, first long, grams array<long>")
+    # As small as the lists of phrases that the caller holds.
     templates = spark.createDataFrame(_templates(phrases, notices), "gram long, phrase int, place int, size int, label string, exact boolean")
-    votes = rolled.select("row", "doc_id", "n_words", "first", F.posexplode("grams").alias("at", "gram")).join(templates, "gram")
+    votes = rolled.select("row", "doc_id", "n_words", "first", F.posexplode("grams").alias("at", "gram")).join(F.broadcast(templates), "gram")
     key = ["row", "doc_id", "n_words", "phrase", "size", "label", "exact"]
     diagonals = votes.groupBy(*key, (F.col("first") + F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.collect_set("place").alias("found"))
