@@ -4,7 +4,8 @@ WITH cur AS (
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_activity_date DESC) = 1
 ), fa AS (SELECT parent_id, min(creation_date) AS f FROM answers GROUP BY parent_id),
 q AS (
-  SELECT greatest(floor((epoch_us(fa.f) - epoch_us(c.creation_date)) / 86400000000.0), 0) AS d
+  SELECT CASE WHEN fa.f IS NOT NULL
+    THEN greatest(floor((epoch_us(fa.f) - epoch_us(c.creation_date)) / 86400000000.0), 0) END AS d
   FROM cur c LEFT JOIN fa ON c.id = fa.parent_id
   WHERE c.creation_date >= TIMESTAMPTZ '2022-01-01 00:00:00+00' AND c.creation_date < TIMESTAMPTZ '2023-01-01 00:00:00+00'
 ), days AS (SELECT range AS day FROM range(0, 31)),

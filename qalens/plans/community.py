@@ -222,7 +222,8 @@ def reputation_from_votes(votes: DataFrame, questions: DataFrame, answers: DataF
     stored = distinct_by_id(users.select("id", "reputation")).select(
         F.col("id").alias("user_id"), F.col("reputation").alias("stored_reputation"))
     out = stored.join(rebuilt, "user_id", "full")
-    rebuilt_rep = (F.lit(START_REPUTATION) + F.coalesce(F.col("_points"), F.lit(0))).cast("long")
+    rebuilt_rep = F.greatest(F.lit(START_REPUTATION) + F.coalesce(F.col("_points"), F.lit(0)),
+                             F.lit(START_REPUTATION)).cast("long")
     return out.select("user_id", "stored_reputation", rebuilt_rep.alias("rebuilt_reputation"),
                       (F.col("stored_reputation") - rebuilt_rep).alias("difference"))
 
@@ -497,12 +498,13 @@ def answer_survival(questions: DataFrame, answers: DataFrame, year: int = 2022,
     """Share of one year's questions still unanswered after each elapsed day.
 
     One scan computes every day's count at once (one conditional count per
-    day of the horizon), so nothing is joined or windowed.
+    day of the horizon). A question without an answer never counts as answered.
     """
-    q = _cur(questions, "creation_date").where(in_year("creation_date", year))
+    q = _cur(questions.where(in_year("creation_date", year)), "creation_date")
     first = answers.groupBy(F.col("parent_id").alias("_p")).agg(F.min("creation_date").alias("_f"))
     j = q.join(first, q["id"] == first["_p"], "left").withColumn(
-        "_days", F.greatest(whole_days_floor("creation_date", "_f"), F.lit(0)))
+        "_days", F.when(F.col("_f").isNotNull(),
+                        F.greatest(whole_days_floor("creation_date", "_f"), F.lit(0))))
     agg = j.agg(F.count(F.lit(1)).alias("questions"),
                 *[count_where(F.col("_days") <= d).alias(f"d{d}") for d in range(horizon + 1)])
     out = agg.select("questions", F.inline(F.array(*[
@@ -627,9 +629,8 @@ def revision_groups(history: DataFrame) -> DataFrame:
 
 def tags_as_of(history: DataFrame, as_of: str | datetime = "2020-01-01") -> DataFrame:
     """Each question's tags as of an instant, from its tag revisions (types 3 and 6)."""
-    h = distinct_by_id(history.select("id", "post_id", "post_history_type_id", "creation_date",
-                                      "text"))
-    h = h.where(F.col("post_history_type_id").isin(3, 6) & (F.col("creation_date") <= utc_instant(as_of)))
+    wanted = F.col("post_history_type_id").isin(3, 6) & (F.col("creation_date") <= utc_instant(as_of))
+    h = distinct_by_id(history.where(wanted).select("id", "post_id", "creation_date", "text"))
     g = h.groupBy("post_id").agg(
         F.max(F.struct("creation_date", "id", "text")).alias("_last"),
         F.count(F.lit(1)).alias("revisions"))
@@ -642,6 +643,32 @@ def tags_as_of(history: DataFrame, as_of: str | datetime = "2020-01-01") -> Data
                     F.col("_last.creation_date").alias("last_changed"))
 
 
+def question_threads(questions: DataFrame, answers: DataFrame, comments: DataFrame) -> DataFrame:
+    """Each current question with its answers and all comments in one nested record.
+
+    Comments are gathered per post first, then answers per question, so each
+    shuffle is on one key. Lists are in time order; a post without comments or
+    answers has an empty list. Rows on unknown posts appear nowhere.
+    """
+    said = distinct_by_id(comments.select("id", "post_id", "user_id", "text", "creation_date")).groupBy(
+        F.col("post_id").alias("_post")).agg(F.sort_array(F.collect_list(
+            F.struct("creation_date", "id", "user_id", "text"))).alias("_said"))
+    listed = F.transform(F.coalesce("_said", F.array()), lambda c: F.struct(c["id"].alias("id"), c["user_id"].alias("user_id"), c["text"].alias("text")))
+    a = distinct_by_id(answers.select("id", "parent_id", "owner_user_id", "body", "score", "creation_date"))
+    a = a.join(said, a["id"] == said["_post"], "left").withColumn("comments", listed)
+    given = a.groupBy("parent_id").agg(F.sort_array(F.collect_list(
+        F.struct("creation_date", "id", "owner_user_id", "body", "score", "comments"))).alias("_given"))
+    q = _cur(questions, "title", "body", "tags", "accepted_answer_id")
+    q = q.join(given, q["id"] == given["parent_id"], "left").join(said, q["id"] == said["_post"], "left")
+    accepted = lambda x: F.coalesce(x["id"] == F.col("accepted_answer_id"), F.lit(False))
+    return q.select(
+        F.col("id").alias("question_id"), "title", "body", "tags",
+        F.transform(F.coalesce("_given", F.array()), lambda x: F.struct(
+            x["id"].alias("id"), x["owner_user_id"].alias("owner_user_id"), x["body"].alias("body"), x["score"].alias("score"),
+            accepted(x).alias("accepted"), x["comments"].alias("comments"))).alias("answers"),
+        listed.alias("comments"))
+
+
 def trending_questions_sliding(votes: DataFrame, questions: DataFrame, k: int = 10,
                                days: int = 7) -> DataFrame:
     """Questions with most up votes in every sliding seven-day window.
@@ -767,3 +794,7 @@ def run_tags_as_of(spark, root):
 
 def run_trending_questions_sliding(spark, root):
     return trending_questions_sliding(_t(spark, root, "votes"), _t(spark, root, "questions"))
+
+
+def run_question_threads(spark, root):
+    return question_threads(*(scan_table(spark, t, root) for t in ("questions", "answers", "comments")))

@@ -7,13 +7,12 @@ folder (see ``qalens.sources.storage``) and returns what it stored, read back.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalens.functions.columns import calendar_year, utc_date
+from qalens.functions.columns import calendar_year
 from qalens.operators.dedup import current_questions
 from qalens.plans import marts, quality, reports
 from qalens.sources.storage import job_dir
@@ -38,24 +37,10 @@ def run_write_partitioned(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- daily metrics
 
 
-def refresh_days(spark: SparkSession, questions: DataFrame, path: str,
-                 days: Iterable[date] | None = None) -> None:
-    """Recompute the given days (all days when None) in one job.
-
-    Dynamic partition overwrite replaces exactly the day partitions that the
-    job writes, so any set of days can be refreshed, in any order and as often
-    as needed, and the table always equals a full rebuild of those days.
-    """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows = marts.daily_tag_metrics(questions, None if days is None else list(days))
-    rows = rows.withColumn("day", F.col("day").cast("string"))
-    rows.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
-
-
 def run_refresh_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Refresh every day that has questions, then read the stored table."""
     path = job_dir(spark, "daily_metrics") + "/daily_tag_metrics"
-    refresh_days(spark, scan_table(spark, "questions", root), path)
+    marts.refresh_daily_metrics(spark, scan_table(spark, "questions", root), None, path)
     return marts.read_daily_metrics(spark, path)
 
 
@@ -91,7 +76,6 @@ def backfill_yearly_reports(spark: SparkSession, questions: DataFrame, answers:
     recorded in ``path/finished`` only after its results are stored; a rerun
     reads that record and skips those years.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     results, finished = f"{path}/results", f"{path}/finished"
     done = set()
     try:
@@ -103,7 +87,8 @@ def backfill_yearly_reports(spark: SparkSession, questions: DataFrame, answers:
         if year in done:
             continue
         rows = _year_reports(questions, answers, history, year)
-        rows.repartition(1).write.mode("overwrite").partitionBy("report", "year").parquet(results)
+        rows.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "report", "year").parquet(results)
         spark.createDataFrame([(year,)], "year long").write.mode("append").parquet(finished)
     return backfill_summary(spark, questions, results, years)
 
@@ -135,8 +120,3 @@ def run_backfill_yearly_reports(spark: SparkSession, root: str) -> DataFrame:
     return backfill_yearly_reports(
         spark, scan_table(spark, "questions", root), scan_table(spark, "answers", root),
         scan_table(spark, "post_history", root), job_dir(spark, "backfill"))
-
-
-def days_with_questions(questions: DataFrame) -> DataFrame:
-    return questions.select(utc_date("creation_date").alias("day")).distinct()
-

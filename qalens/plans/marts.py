@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -168,12 +169,11 @@ def write_partitioned(spark: SparkSession, questions: DataFrame, path: str) -> D
     rows, smallest and largest id, read back from storage.
     """
     _micros(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     q = current_questions(questions).withColumn("creation_day", utc_date("creation_date"))
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     out = q.repartitionByRange(n, "creation_day", "tags", "id").sortWithinPartitions(
         "creation_day", "tags", "id")
-    out.write.mode("overwrite").partitionBy("creation_day").parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("creation_day").parquet(path)
     return partition_summary(spark.read.parquet(path))
 
 
@@ -218,41 +218,14 @@ def partition_columns(path: str, files: list[str]) -> list[str]:
 # ---------------------------------------------------------------- incremental daily metrics
 
 
-DAILY_SCHEMA = ("day date, tag string, questions bigint, answers bigint, answered_rows bigint, "
-                "accepted bigint, score_sum bigint")
-
-
-MAX_DAY_RANGES = 32
-
-
 def on_days(days: Iterable[date]) -> Column:
-    """Creation instant on any of ``days`` (UTC), in a form the Parquet scan can use.
-
-    Consecutive days merge into one range. Up to ``MAX_DAY_RANGES`` ranges are
-    pushed as they are; beyond that the scan gets the outer bounds and an
-    exact day check runs after it, so the expression stays small.
-    """
+    """Creation instant on any of ``days`` (UTC): bounds for the scan, and the exact days."""
     ordered = sorted(set(days))
     if not ordered:
         return F.lit(False)
-    ranges = []
-    for d in ordered:
-        if ranges and ranges[-1][1].toordinal() + 1 == d.toordinal():
-            ranges[-1][1] = d
-        else:
-            ranges.append([d, d])
-
-    def span(first: date, last: date) -> Column:
-        return ((F.col("creation_date") >= utc_instant(first))
-                & (F.col("creation_date") < utc_instant(date.fromordinal(last.toordinal() + 1))))
-
-    if len(ranges) > MAX_DAY_RANGES:
-        return span(ordered[0], ordered[-1]) & utc_date("creation_date").isin(ordered)
-    parts = [span(a, b) for a, b in ranges]
-    while len(parts) > 1:
-        parts = [parts[i] | parts[i + 1] if i + 1 < len(parts) else parts[i]
-                 for i in range(0, len(parts), 2)]
-    return parts[0]
+    end = date.fromordinal(ordered[-1].toordinal() + 1)
+    return ((F.col("creation_date") >= utc_instant(ordered[0])) & (F.col("creation_date") < utc_instant(end))
+            & utc_date("creation_date").isin(ordered))
 
 
 def daily_tag_metrics(questions: DataFrame, day: date | Iterable[date] | None = None
@@ -281,24 +254,43 @@ def daily_tag_metrics(questions: DataFrame, day: date | Iterable[date] | None =
     )
 
 
-def refresh_daily_metrics(spark: SparkSession, questions: DataFrame, day: date, path: str) -> None:
-    """Recompute one day into the stored table, replacing only that day.
+def refresh_daily_metrics(spark: SparkSession, questions: DataFrame, days: Iterable[date] | None,
+                          path: str) -> None:
+    """Recompute the given days (all when None) into the stored table, replacing only those days.
 
     The table is partitioned by day and written with dynamic partition
-    overwrite, so a rerun of a day rewrites the same partition with the same
-    rows, and other days are never touched. An empty day leaves no partition.
+    overwrite. Every refreshed day also gets a row without a tag, so the old rows
+    of a day that has lost its questions are replaced too. Any set of days can be
+    refreshed, in any order and as often as needed.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows = daily_tag_metrics(questions, day).withColumn("day", F.col("day").cast("string"))
-    rows.repartition(1).write.mode("overwrite").partitionBy("day").parquet(path)
+    if days is None:
+        done = question_days(questions)
+        if stored_days(spark, path):
+            done = done.union(read_stored_days(spark, path).select("day")).distinct()
+    else:
+        done = spark.createDataFrame([(d,) for d in sorted(set(days))], "day date")
+        days = [r.day for r in done.collect()]
+    rows = daily_tag_metrics(questions, days).unionByName(done.where("day is not null"), allowMissingColumns=True)
+    rows.withColumn("day", F.col("day").cast("string")).repartition("day").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def stored_days(spark: SparkSession, path: str) -> bool:
+    """Whether the table has been written before."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def read_stored_days(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table with the rows that only record a refresh."""
+    stored = spark.read.schema("tag string, questions bigint, answers bigint, answered_rows bigint, "
+                               "accepted bigint, score_sum bigint, day string").parquet(path)
+    return stored.withColumn("day", F.col("day").cast("date"))
 
 
 def read_daily_metrics(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.schema("tag string, questions bigint, answers bigint, "
-                               "answered_rows bigint, accepted bigint, score_sum bigint, "
-                               "day string").parquet(path)
-    return stored.select(F.col("day").cast("date").alias("day"), "tag", "questions", "answers",
-                         "answered_rows", "accepted", "score_sum")
+    return read_stored_days(spark, path).where(F.col("questions").isNotNull()).select(
+        "day", "tag", "questions", "answers", "answered_rows", "accepted", "score_sum")
 
 
 def question_days(questions: DataFrame) -> DataFrame:
@@ -323,18 +315,15 @@ def merge_snapshots(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_key(stored.unionByName(batch.select(*cols)), "id", "last_activity_date")
 
 
-def upsert_questions(spark: SparkSession, batch: DataFrame, path: str, version: int) -> str:
-    """Merge ``batch`` into the stored table at ``path``; return the new version's path.
+def upsert_questions(spark: SparkSession, batch: DataFrame, current: str) -> str:
+    """Merge ``batch`` into the table stored at ``current``; return the folder of the merged table.
 
-    Each merge writes a new version folder next to the old one and never
-    rewrites the folder it reads, so a failed merge leaves the previous
-    version intact and a rerun starts from it.
+    Each merge writes a new folder beside the one it reads, which stays as it is.
+    So a merge can be repeated, also after one that broke off half-way.
     """
-    current = f"{path}/v{version}"
-    nxt = f"{path}/v{version + 1}"
-    merged = merge_snapshots(spark.read.parquet(current), batch)
-    merged.write.mode("errorifexists").parquet(nxt)
-    return nxt
+    merged = f"{current.rstrip('/').rpartition('/')[0]}/{uuid4().hex}"
+    merge_snapshots(spark.read.parquet(current), batch).write.parquet(merged)
+    return merged
 
 
 # ---------------------------------------------------------------- snapshot diff

@@ -63,9 +63,13 @@ REPORT_COLUMNS = ["id", "creation_date", "tags", "answer_count", "accepted_answe
 
 
 def questions_of_year(questions: DataFrame, year: int, *cols: str) -> DataFrame:
-    """Current questions created in ``year`` (UTC), narrowed to ``cols``."""
-    cur = current_questions(questions.select(*{"id", "last_activity_date", "creation_date", *cols}))
-    return cur.where(in_year("creation_date", year))
+    """Current questions created in ``year`` (UTC), narrowed to ``cols``.
+
+    All snapshots of a question carry its creation instant, so the filter comes
+    before they are merged and reaches the scan.
+    """
+    return current_questions(questions.where(in_year("creation_date", year)).select(
+        *{"id", "last_activity_date", "creation_date", *cols}))
 
 
 # ---------------------------------------------------------------- tag rankings
@@ -156,8 +160,8 @@ def single_tag_questions(questions: DataFrame, tags: Sequence[str], *cols: str)
 
 
 def annual_series(questions: DataFrame, tags: Sequence[str], start, end) -> DataFrame:
-    q = single_tag_questions(questions, tags, "answer_count", "accepted_answer_id")
-    q = q.where(between_instants("creation_date", start, end))
+    q = single_tag_questions(questions.where(between_instants("creation_date", start, end)), tags,
+                             "answer_count", "accepted_answer_id")
     n = F.count(F.lit(1))
     return q.groupBy(calendar_year("creation_date").alias("year"),
                      F.col("tags").alias("tag_name")).agg(
@@ -190,9 +194,8 @@ def acceptance_rate_yoy(questions: DataFrame, tags: Sequence[str] = ("python", "
 def compare_cohorts(questions: DataFrame, tags: Sequence[str] = ("python", "dbt"),
                     years: tuple[int, int] = (2020, 2022)) -> DataFrame:
     """Volume, acceptance, score and reach of single-tag cohorts side by side."""
-    q = single_tag_questions(questions, tags, "answer_count", "accepted_answer_id", "score",
-                             "view_count")
-    q = q.where(in_years("creation_date", years[0], years[1]))
+    q = single_tag_questions(questions.where(in_years("creation_date", years[0], years[1])), tags,
+                             "answer_count", "accepted_answer_id", "score", "view_count")
     n = F.count(F.lit(1))
     return q.groupBy(F.col("tags").alias("technology")).agg(
         n.alias("total_questions"),
@@ -208,8 +211,8 @@ def compare_cohorts(questions: DataFrame, tags: Sequence[str] = ("python", "dbt"
 def tag_exclusivity(questions: DataFrame, tags: Sequence[str] = ("python", "dbt"),
                     years: tuple[int, int] = (2012, 2022)) -> DataFrame:
     """Share of a tag's questions that carry other tags and so miss exact-match reports."""
-    q = current_questions(questions.select("id", "last_activity_date", "creation_date", "tags"))
-    q = q.where(in_years("creation_date", years[0], years[1]))
+    q = current_questions(questions.where(in_years("creation_date", years[0], years[1])).select(
+        "id", "last_activity_date", "tags"))
     t = explode_tag_set(q).where(F.col("tag").isin(list(tags)))
     n = F.count(F.lit(1))
     excl = count_where(F.col("tags") == F.col("tag"))
@@ -247,9 +250,8 @@ def content_factors(questions: DataFrame, history: DataFrame, year: int = 2022,
     The body is reduced to its length bucket before the snapshots are
     collapsed, so no text is shuffled.
     """
-    q = questions.select("id", "last_activity_date", "creation_date", "accepted_answer_id",
-                         "score", length_bucket("body").alias("length"))
-    q = current_questions(q).where(in_year("creation_date", year))
+    q = current_questions(questions.where(in_year("creation_date", year)).select(
+        "id", "last_activity_date", "accepted_answer_id", "score", length_bucket("body").alias("length")))
     q = with_edit_status(q, history, year, edit_types).withColumn("sign", score_bucket("score"))
     out = factor_breakdown(q, [("Body Length", "length"), ("Curation Status", "curation"),
                                ("Community Score", "sign")])

@@ -36,6 +36,6 @@ WITH q AS (
   SELECT DISTINCT ON (id) id AS user_id, reputation FROM users WHERE id IS NOT NULL
 )
 SELECT coalesce(s.user_id, r.user_id) AS user_id, s.reputation AS stored_reputation,
-       CAST(1 + coalesce(r.points, 0) AS BIGINT) AS rebuilt_reputation,
-       s.reputation - CAST(1 + coalesce(r.points, 0) AS BIGINT) AS difference
+       CAST(greatest(1 + coalesce(r.points, 0), 1) AS BIGINT) AS rebuilt_reputation,
+       s.reputation - CAST(greatest(1 + coalesce(r.points, 0), 1) AS BIGINT) AS difference
 FROM stored s FULL JOIN rebuilt r ON s.user_id = r.user_id

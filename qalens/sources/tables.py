@@ -49,16 +49,3 @@ def apply_contract(df: DataFrame, schema: StructType | str) -> DataFrame:
             c = F.lit(None).cast(field.dataType)
         cols.append(c.alias(field.name))
     return df.select(*cols)
-
-
-def read_declared(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A delivered table with its declared schema enforced."""
-    return apply_contract(scan_table(spark, name, root), schemas.DELIVERED[name])
-
-
-def check_not_null_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows and null counts of each column, in one scan."""
-    aggs = [F.count(F.lit(1)).alias("rows")] + [
-        F.count_if(F.col(c).isNull()).alias(c) for c in cols
-    ]
-    return df.agg(*aggs)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from qalens.functions.columns import utc_date
 from qalens.operators.dedup import latest_per_key
 from qalens.sources import schemas
 from qalens.sources.storage import job_dir
@@ -112,7 +113,7 @@ def daily_vote_totals(votes: DataFrame, delay: str = "36500 days") -> DataFrame:
         F.count_if(F.col("vote_type_id") == 3).cast("long").alias("down"),
         F.count_if(~F.col("vote_type_id").isin(2, 3) | F.col("vote_type_id").isNull())
         .cast("long").alias("other"),
-    ).select("post_id", F.to_date(F.col("w.start")).alias("day"), "up", "down", "other")
+    ).select("post_id", utc_date("w.start").alias("day"), "up", "down", "other")
 
 
 def daily_votes_stream(spark: SparkSession, root: str, out_dir: str,

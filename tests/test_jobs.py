@@ -30,10 +30,10 @@ def test_refresh_in_pieces_equals_full_rebuild(spark, folder):
     days = sorted(r.day for r in marts.question_days(q).collect())
     path = _scratch() + "/daily"
     # Refresh in an odd order, some days twice, one day through the one-day job.
-    jobs.refresh_days(spark, q, path, days[len(days) // 2:])
-    jobs.refresh_days(spark, q, path, days[: len(days) // 2 + 3])
-    marts.refresh_daily_metrics(spark, q, days[0], path)
-    marts.refresh_daily_metrics(spark, q, days[0], path)
+    marts.refresh_daily_metrics(spark, q, days[len(days) // 2:], path)
+    marts.refresh_daily_metrics(spark, q, days[: len(days) // 2 + 3], path)
+    marts.refresh_daily_metrics(spark, q, [days[0]], path)
+    marts.refresh_daily_metrics(spark, q, [days[0]], path)
     stored = marts.read_daily_metrics(spark, path)
     full = marts.daily_tag_metrics(q)
     assert _rows(stored) == _rows(full, stored.columns)
@@ -42,12 +42,32 @@ def test_refresh_in_pieces_equals_full_rebuild(spark, folder):
 def test_refresh_of_an_empty_day_changes_nothing(spark, sf001):
     q = scan_table(spark, "questions", sf001)
     path = _scratch() + "/daily"
-    jobs.refresh_days(spark, q, path)
+    marts.refresh_daily_metrics(spark, q, None, path)
     before = _rows(marts.read_daily_metrics(spark, path))
-    marts.refresh_daily_metrics(spark, q, date(1990, 1, 1), path)
+    marts.refresh_daily_metrics(spark, q, [date(1990, 1, 1)], path)
     assert _rows(marts.read_daily_metrics(spark, path)) == before
 
 
+def test_days_that_lost_their_questions_disappear(spark, sf001):
+    q = scan_table(spark, "questions", sf001)
+    days = sorted(r.day for r in marts.question_days(q).collect())
+    fewer = q.where(~F.to_date("creation_date").isin(days[:2]))
+    for refreshed in (days[:3], None):
+        path = _scratch() + "/daily"
+        marts.refresh_daily_metrics(spark, q, None, path)
+        marts.refresh_daily_metrics(spark, fewer, refreshed, path)
+        stored = marts.read_daily_metrics(spark, path)
+        assert _rows(stored) == _rows(marts.daily_tag_metrics(fewer), stored.columns)
+
+
+def test_a_repeated_merge_gives_the_same_table(spark, sf001):
+    rows = scan_table(spark, "questions", sf001).where("id is not null").select(*marts.UPSERT_COLUMNS)
+    path = _scratch() + "/first"
+    current_questions(rows.where("id % 2 = 0")).write.parquet(path)
+    one, two = (spark.read.parquet(marts.upsert_questions(spark, rows, path)) for _ in range(2))
+    assert sorted(map(str, one.collect())) == sorted(map(str, two.collect())) == sorted(map(str, current_questions(rows).collect()))
+
+
 def test_backfill_resumes_without_redoing_years(spark, sf001):
     t = {n: scan_table(spark, n, sf001) for n in ("questions", "answers", "post_history")}
     path = _scratch() + "/backfill"
