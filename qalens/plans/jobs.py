@@ -1,8 +1,9 @@
 """Jobs that store their results: typed loads, quarantine, partitioned sinks,
 incremental daily metrics and the resumable yearly backfill.
 
-Each ``run_*`` writes under a fresh folder in the session's shared checkpoint
-folder (see ``qalens.sources.storage``) and returns what it stored, read back.
+Each ``run_*`` writes under the session's shared checkpoint folder (see
+``qalens.sources.storage``) and returns what it stored, read back. The backfill
+keeps one folder per state of its input, so a stopped run can go on.
 """
 
 from __future__ import annotations
@@ -15,14 +16,19 @@ from pyspark.sql import functions as F
 from qalens.functions.columns import calendar_year
 from qalens.operators.dedup import current_questions
 from qalens.plans import marts, quality, reports
-from qalens.sources.storage import job_dir
-from qalens.sources.tables import scan_table
+from qalens.sources.storage import feed_version, job_dir
+from qalens.sources.tables import scan_table, table_path
 
 
 def run_load_typed_tables(spark: SparkSession, root: str) -> DataFrame:
     return marts.load_typed_tables(spark, root, job_dir(spark, "typed_tables"))
 
 
+def run_legacy_posts(spark: SparkSession, root: str) -> DataFrame:
+    return marts.legacy_posts(spark, scan_table(spark, "questions", root), scan_table(spark, "answers", root),
+                              job_dir(spark, "legacy_posts") + "/posts")
+
+
 def run_quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.write_quarantine(spark, scan_table(spark, "questions", root),
                                     scan_table(spark, "answers", root),
@@ -117,6 +123,8 @@ def read_backfilled(spark: SparkSession, path: str, report: str, year: int) -> D
 
 
 def run_backfill_yearly_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The backfill over the tables in ``root``; a second run goes on where the first one stopped."""
+    version = feed_version(spark, *[table_path(root, t) for t in ("questions", "answers", "post_history")])
     return backfill_yearly_reports(
         spark, scan_table(spark, "questions", root), scan_table(spark, "answers", root),
-        scan_table(spark, "post_history", root), job_dir(spark, "backfill"))
+        scan_table(spark, "post_history", root), job_dir(spark, "backfill", version))

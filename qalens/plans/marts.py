@@ -23,7 +23,7 @@ from qalens.functions.columns import (
     utc_date,
     utc_instant,
 )
-from qalens.operators.dedup import current_questions, latest_per_key
+from qalens.operators.dedup import current_questions, distinct_by_id, latest_per_key
 from qalens.operators.tags import explode_positions, explode_tag_set
 from qalens.sources import schemas
 from qalens.sources.tables import apply_contract, scan_table, table_path
@@ -67,24 +67,36 @@ def load_typed_tables(spark: SparkSession, root: str, out_dir: str,
     return out
 
 
-def create_tables(spark: SparkSession, database: str, root: str | None = None) -> DataFrame:
+DATABASE = "qalens"
+LEGACY_TABLE = "stackoverflow_posts"
+
+
+def declare_table(spark: SparkSession, database: str, name: str, path: str | None = None) -> str:
+    """Declare a warehouse table with its columns and description; return its full name.
+
+    With ``path`` the table shows the Parquet files there, also if it was declared before.
+    """
+    full = f"{database}.{name}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    if not spark.catalog.tableExists(full):
+        spark.catalog.createTable(full, path=path, source="parquet", schema=schemas.CATALOGUE[name],
+                                  description=schemas.DESCRIPTIONS.get(name))
+    elif path is not None:
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(full)
+    return full
+
+
+def create_tables(spark: SparkSession, database: str = DATABASE, root: str | None = None) -> DataFrame:
     """Declare the sixteen warehouse tables in the catalog, with descriptions.
 
     With ``root`` each table is an external Parquet table at
     ``<root>/<name>.parquet``; otherwise a managed one. Returns the column
     listing of the declared tables.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     rows = []
     for name, schema in schemas.CATALOGUE.items():
-        full = f"`{database}`.`{name}`"
-        if not spark.catalog.tableExists(f"{database}.{name}"):
-            kwargs = dict(schema=schema, source="parquet")
-            if root is not None:
-                kwargs["path"] = table_path(root, name)
-            if name in schemas.DESCRIPTIONS:
-                kwargs["description"] = schemas.DESCRIPTIONS[name]
-            spark.catalog.createTable(full.replace("`", ""), **kwargs)
+        declare_table(spark, database, name, None if root is None else table_path(root, name))
         for i, f in enumerate(schema.fields):
             rows.append((name, i + 1, f.name, f.dataType.simpleString(), f.nullable))
     return spark.createDataFrame(
@@ -92,6 +104,22 @@ def create_tables(spark: SparkSession, database: str, root: str | None = None) -
               "nullable boolean")
 
 
+def legacy_posts(spark: SparkSession, questions: DataFrame, answers: DataFrame, path: str,
+                 database: str = DATABASE) -> DataFrame:
+    """Questions and answers as the one deprecated table of all posts, for those who still read it.
+
+    Writes current questions and distinct answers to ``path`` under the declared
+    columns and declares the table there; its description sends readers to the
+    separate tables. Rows without an id are left out, and text where the table
+    declares a number becomes that number or null.
+    """
+    _micros(spark)
+    posts = apply_contract(current_questions(questions), schemas.LEGACY_POSTS).unionByName(
+        apply_contract(distinct_by_id(answers), schemas.LEGACY_POSTS))
+    posts.write.parquet(path)
+    return spark.table(declare_table(spark, database, LEGACY_TABLE, path))
+
+
 # ---------------------------------------------------------------- star schema
 
 

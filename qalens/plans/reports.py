@@ -32,6 +32,7 @@ from qalens.functions.columns import (
     comment_bucket,
     count_where,
     curation_bucket,
+    day_of_week,
     day_type_bucket,
     in_range,
     in_year,
@@ -308,6 +309,53 @@ def engagement_velocity(questions: DataFrame, answers: DataFrame, year: int = 20
         F.col("metric_type").asc(), F.col("accepted_rate").desc(), F.col("metric_bucket").asc())
 
 
+FACTORS = ("edited", "medium_body", "weekend", "positive_score", "fast_answer")
+
+
+def adjusted_factor_effects(questions: DataFrame, answers: DataFrame, history: DataFrame,
+                            edit_types: Sequence[int] = (4, 5, 6)) -> DataFrame:
+    """Acceptance with a quality minus without it, plain and with all else held equal.
+
+    Questions are first counted per year and combination of qualities, a few
+    dozen cells a year. A quality's strata are the cells that agree in all but
+    that quality; each weighs a * b / (a + b) for its a questions with and b
+    without. Whether an answer came fast is only asked of answered questions.
+    """
+    q = current_questions(questions.select(
+        "id", "last_activity_date", "creation_date", "accepted_answer_id",
+        F.coalesce(F.col("score") > 0, F.lit(True)).alias("positive_score"),
+        F.coalesce(F.length("body").between(500, 1500), F.lit(False)).alias("medium_body"))).withColumn(
+        "year", calendar_year("creation_date"))
+    edits = history.where(F.col("post_history_type_id").isin(list(edit_types))).select(
+        F.col("post_id").alias("_post"), calendar_year("creation_date").alias("_year")).distinct()
+    q = q.join(edits, (F.col("id") == F.col("_post")) & (F.col("year") == F.col("_year")), "left").join(
+        first_answers(answers), F.col("id") == F.col("question_id"), "left")
+    minutes = whole_minutes("creation_date", "first_answer_date")
+    cells = q.select(
+        "year", "positive_score", "medium_body", "accepted_answer_id",
+        F.col("_post").isNotNull().alias("edited"), day_of_week("creation_date").isin(1, 7).alias("weekend"),
+        F.coalesce(minutes < 15, F.lit(False)).alias("fast_answer"),
+        F.col("first_answer_date").isNotNull().alias("answered"),
+    ).groupBy("year", "answered", *FACTORS).agg(
+        F.count(F.lit(1)).alias("n"), F.count("accepted_answer_id").alias("accepted"))
+    counted = F.lit(True)
+    rows = cells.select("n", "accepted", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("factor"), F.col(f).alias("has"),
+                 (F.col("answered") if f == "fast_answer" else counted).alias("counted"),
+                 F.array(F.col("year").cast("string"), *[F.col(o).cast("string") for o in FACTORS if o != f])
+                 .alias("stratum")) for f in FACTORS])).alias("f")).select("n", "accepted", "f.*")
+    total = lambda c, has: F.coalesce(F.sum(F.when(F.col("counted") & (F.col("has") == has), F.col(c))), F.lit(0))
+    strata = rows.groupBy("factor", "stratum").agg(
+        total("n", True).alias("a"), total("accepted", True).alias("ya"),
+        total("n", False).alias("b"), total("accepted", False).alias("yb"))
+    difference = F.try_divide("ya", "a") - F.try_divide("yb", "b")
+    weight = F.try_divide(F.col("a") * F.col("b"), F.col("a") + F.col("b"))
+    return strata.groupBy("factor").agg(
+        F.sum("a").alias("with_factor"), F.sum("b").alias("without_factor"),
+        (F.try_divide(F.sum("ya"), F.sum("a")) - F.try_divide(F.sum("yb"), F.sum("b"))).alias("raw_difference"),
+        F.try_divide(F.sum(weight * difference), F.sum(weight)).alias("adjusted_difference"))
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -365,3 +413,7 @@ def run_weekend_effect(spark: SparkSession, root: str) -> DataFrame:
 
 def run_engagement_velocity(spark: SparkSession, root: str) -> DataFrame:
     return engagement_velocity(_q(spark, root), scan_table(spark, "answers", root))
+
+
+def run_adjusted_factor_effects(spark, root):
+    return adjusted_factor_effects(*(scan_table(spark, t, root) for t in ("questions", "answers", "post_history")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,3 +37,16 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     """
     run = run or uuid.uuid4().hex
     return f"{shared_dir(spark)}/qalens/{job}/{run}"
+
+
+def feed_version(spark: SparkSession, *paths: str) -> str:
+    """A name for what the files under ``paths`` hold now.
+
+    It changes when a file is added, removed or rewritten. As the ``run`` of
+    ``job_dir`` it lets a stopped job find its own work, while new data never
+    meets results of old data. Only the file listing is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    n, total = files.agg(F.count(F.lit(1)), F.sum(mark)).first()
+    return uuid.uuid5(uuid.NAMESPACE_URL, f"{sorted(paths)} {n} {total}").hex

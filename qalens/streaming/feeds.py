@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from qalens.functions.columns import utc_date
 from qalens.operators.dedup import latest_per_key
 from qalens.sources import schemas
-from qalens.sources.storage import job_dir
+from qalens.sources.storage import feed_version, job_dir
 from qalens.sources.tables import table_path
 
 
@@ -165,13 +165,18 @@ def read_current(spark: SparkSession, log: str) -> DataFrame:
 # ---------------------------------------------------------------- runners
 
 
+def _resumable(spark: SparkSession, job: str, root: str, *tables: str) -> str:
+    """The job's folder for the present files: a stopped stream goes on from its checkpoint there."""
+    return job_dir(spark, job, feed_version(spark, *[table_path(root, t) for t in tables]))
+
+
 def run_hourly_questions_stream(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_questions_stream(spark, root, job_dir(spark, "hourly_posts"))
+    return hourly_questions_stream(spark, root, _resumable(spark, "hourly_posts", root, "questions", "answers"))
 
 
 def run_daily_votes_stream(spark: SparkSession, root: str) -> DataFrame:
-    return daily_votes_stream(spark, root, job_dir(spark, "daily_votes"))
+    return daily_votes_stream(spark, root, _resumable(spark, "daily_votes", root, "votes"))
 
 
 def run_stream_questions_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return stream_questions_ingest(spark, root, job_dir(spark, "current_questions"))
+    return stream_questions_ingest(spark, root, _resumable(spark, "current_questions", root, "questions"))
