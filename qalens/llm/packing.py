@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -141,7 +142,7 @@ def places(plan: dict[tuple[int, ...], int]) -> np.ndarray:
 
 def _pieces(ranks: bytes, limit: int, end: int, ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(ranks).encode_ordinary
+        encode = partial(tokenizer(ranks).encode, allowed_special="all")
         part, seen = TaskContext.get().partitionId(), np.zeros(limit + 1, np.int64)
         for batch in slices(batches, "text"):
             rows = []
@@ -180,6 +181,7 @@ def packed(documents: DataFrame, ranks: str | None = None, limit: int = SEQUENCE
 
     ``documents`` has ``doc_id`` and ``text``; ``ranks`` is a tokenizer's rank file.
     A document's tokens end with ``end``; a null or empty text has only that one.
+    ``<|endoftext|>`` in a text is one token.
     Only longer documents than a sequence are cut, and only their first piece may
     be shorter than one. Columns: ``doc_id``, ``piece``, ``start``, ``length``,
     ``ids_crc32``, ``sequence_id``, ``offset`` and, if asked for, ``ids``. Repeated

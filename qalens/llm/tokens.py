@@ -10,6 +10,8 @@ import tiktoken
 
 #: Ranks of the vocabulary in byte_bpe_50k.json; they give the same ids, several times faster.
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
+#: Marks the end of a text; its id follows those of the vocabulary, as in byte_bpe_50k.json.
+END_OF_TEXT = "<|endoftext|>"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -21,6 +23,7 @@ def tokenizer_ranks(path: str | None = None) -> bytes:
 
 @lru_cache(maxsize=2)
 def tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    """One tokenizer per process. Control strings in texts are ordinary text to it."""
+    """One tokenizer per process. ``encode_ordinary`` takes the mark of a text's end for ordinary text."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table,
+                             special_tokens={END_OF_TEXT: max(table.values()) + 1})
