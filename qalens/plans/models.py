@@ -1,7 +1,7 @@
 """Models trained on what is known when a question is asked.
 
 Features come only from what the asker supplies and when: the question's
-title, body size and tags, the creation time and the asker's earlier
+title, body and tags, the creation time and the asker's earlier
 questions. Answers, scores, views, comments and edits are never used. Training uses questions created
 before a cut-off and scoring the questions created after it, so no later
 information leaks into the fit. Everything runs as Spark ML pipelines.
@@ -12,11 +12,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Bucketizer, HashingTF, OneHotEncoder, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import Bucketizer, HashingTF, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalens.functions.columns import (
@@ -27,13 +27,18 @@ from qalens.functions.columns import (
     whole_minutes,
 )
 from qalens.operators.dedup import current_questions
-from qalens.operators.metrics import top_k_per_group
 from qalens.operators.ordering import position_within
 from qalens.sources.storage import job_dir
 from qalens.sources.tables import scan_table
 
 CUTOFF = date(2021, 1, 1)
 WORDS = r"[\p{L}\p{Nd}]+"
+#: Places for hashed words. The tag model holds a number for each place and tag.
+WORD_FEATURES = 1 << 13
+
+
+def _tag_list(tags: str) -> Column:
+    return F.array_remove(F.split(F.lower(F.coalesce(tags, F.lit(""))), "[|]", -1), "")
 
 
 def asking_features(questions: DataFrame) -> DataFrame:
@@ -54,8 +59,7 @@ def asking_features(questions: DataFrame) -> DataFrame:
     prior = F.when(F.col("owner_user_id").isNull(), F.lit(0)).otherwise(F.col("_asked_rank") - 1)
     return q.select(
         F.col("id").alias("question_id"), "creation_date", "accepted_answer_id",
-        F.array_remove(F.split(F.lower(F.coalesce(tags, F.lit(""))), "[|]", -1), "").alias("tag_list"),
-        F.regexp_extract_all(F.lower(F.coalesce(title, F.lit(""))), F.lit(WORDS), 0).alias("title_words"),
+        _tag_list("tags").alias("tag_list"),
         F.coalesce("_chars", F.lit(0)).cast("double").alias("body_chars"),
         F.coalesce("_code", F.lit(False)).cast("double").alias("has_code"),
         F.log1p(F.coalesce(F.length(title), F.lit(0))).alias("title_len"),
@@ -143,37 +147,38 @@ def answer_latency_model(questions: DataFrame, answers: DataFrame,
         F.col("label").alias("actual_log_minutes"))
 
 
-def tag_suggestions(questions: DataFrame, k: int = 3,
-                    min_word_questions: int = 3, max_word_share: float = 0.05,
-                    cutoff: date = CUTOFF) -> DataFrame:
-    """Suggest tags for held-out questions from their title words.
+def tag_suggestions(questions: DataFrame, k: int = 3, cutoff: date = CUTOFF) -> DataFrame:
+    """Suggest tags for held-out questions from all words of title and body.
 
-    Trained on questions before ``cutoff``: for every title word and tag, the
-    share of the word's questions that carry the tag (``P(tag | word)``),
-    kept for words seen on at least ``min_word_questions`` questions and on
-    at most ``max_word_share`` of them (very common words say little about
-    the topic and would pair every question with every tag). A
-    held-out question scores each tag by the sum of its words' shares; the
-    ``k`` best tags are suggested, with the true tags for evaluation.
-    Scores are aggregated per (question, tag) with Spark joins and grouping.
+    A naive Bayes model over hashed words, trained on questions before ``cutoff``
+    with one row per question and tag. Every held-out question gets the ``k``
+    most probable tags, with ``score`` as their probability and whether it
+    carries them; one without words gets the most common tags.
     """
-    f = asking_features(questions).select(
-        "question_id", "creation_date", F.array_distinct("title_words").alias("words"),
-        F.array_distinct("tag_list").alias("tags"))
+    q = current_questions(questions.select("id", "last_activity_date", "creation_date", "title", "body", "tags"))
+    f = q.select(
+        F.col("id").alias("question_id"), "creation_date",
+        F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "body")), F.lit(WORDS), 0).alias("words"),
+        F.array_distinct(_tag_list("tags")).alias("tags"))
     train, test = _split(f, cutoff)
-    tw = train.select(F.explode("words").alias("word"), "tags")
-    n_train = train.agg(F.count(F.lit(1))).scalar()
-    word_n = tw.groupBy("word").agg(F.count(F.lit(1)).alias("_wn")).where(
-        (F.col("_wn") >= min_word_questions) & (F.col("_wn") <= n_train * max_word_share))
-    pair = tw.select("word", F.explode("tags").alias("tag")).groupBy("word", "tag").agg(
-        F.count(F.lit(1)).alias("_pn"))
-    weights = pair.join(word_n, "word").select("word", "tag", (F.col("_pn") / F.col("_wn")).alias("w"))
-    qw = test.select("question_id", F.explode("words").alias("word"))
-    scores = qw.join(weights, "word").groupBy("question_id", "tag").agg(F.sum("w").alias("score"))
-    best = top_k_per_group(scores, ["question_id"], [F.col("score").desc(), F.col("tag").asc()], k)
-    truth = test.select(F.col("question_id").alias("_q"), "tags")
-    return best.join(truth, best["question_id"] == truth["_q"]).select(
-        "question_id", "rank", "tag", "score", F.array_contains("tags", F.col("tag")).alias("correct"))
+    tagged = train.select("words", F.explode("tags").alias("tag"))
+    tags = StringIndexer(inputCol="tag", outputCol="label").fit(tagged)
+    if not tags.labels:
+        return questions.sparkSession.createDataFrame(
+            [], "question_id long, rank int, tag string, score double, correct boolean")
+    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
+    model = NaiveBayes().fit(hashed.transform(tags.transform(tagged)))
+    # Ranked by log probability, as small probabilities round to 0; the more common tag first among equals.
+    ranked = F.sort_array(F.transform(
+        vector_to_array("rawPrediction"), lambda log, i: F.struct(log.alias("log"), (-i).alias("before"))), asc=False)
+    best = model.transform(hashed.transform(test)).select(
+        "question_id", "tags", vector_to_array("probability").alias("_p"),
+        F.posexplode(F.slice(ranked, 1, k)).alias("_at", "_best"))
+    named = IndexToString(inputCol="_label", outputCol="tag", labels=tags.labels).transform(
+        best.withColumn("_label", (-F.col("_best.before")).cast("double")))
+    return named.select(
+        "question_id", (F.col("_at") + 1).alias("rank"), "tag", F.get("_p", F.col("_label").cast("int")).alias("score"),
+        F.array_contains("tags", F.col("tag")).alias("correct"))
 
 
 def run_acceptance_model(spark: SparkSession, root: str) -> DataFrame:

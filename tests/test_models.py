@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -60,7 +61,7 @@ def test_answer_latency_model_beats_training_mean(spark, tables):
     assert row.mse <= 0.98 * row.base
 
 
-@pytest.mark.xfail(reason="hit rate measures 0.116 against 0.129 for the three most common "
+@pytest.mark.xfail(reason="hit rate measures 0.117 against 0.129 for the three most common "
                           "tags on these tables", strict=False)
 def test_tag_suggestions_beat_most_common_tags(spark, tables):
     questions, _ = tables
@@ -75,3 +76,19 @@ def test_tag_suggestions_beat_most_common_tags(spark, tables):
     base = held.select(F.avg(sum(F.array_contains("t", c).cast("double") for c in common) / 3)) \
         .first()[0]
     assert hit_rate > base
+
+
+def test_every_word_and_question_counts_for_suggestions(spark):
+    """The questions are made up for the test."""
+    before, after = datetime(2020, 1, 1), datetime(2022, 1, 1)
+    rows = [(i, before, "How do I", "<p>this</p>", "common") for i in range(4)]
+    rows += [(100, before, "How do I", "<p>this" + " quuxly" * 20 + "</p>", "rare")]
+    rows += [(200, after, "How do I", "<p>" + "quuxly " * 6 + "</p>", "rare"), (201, after, "How do I", None, "common"),
+             (202, after, "Unseen", "", None), (203, after, None, None, "common")]
+    questions = spark.createDataFrame(
+        rows, "id long, creation_date timestamp, title string, body string, tags string").withColumn(
+        "last_activity_date", F.col("creation_date"))
+    got = models.tag_suggestions(questions, k=1).collect()
+    assert {r.question_id: (r.rank, r.tag, r.correct) for r in got} == {
+        200: (1, "rare", True), 201: (1, "common", True), 202: (1, "common", False), 203: (1, "common", True)}
+    assert models.tag_suggestions(questions.where("id >= 200")).count() == 0
