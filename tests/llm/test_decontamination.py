@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+from corpus_pipeline import without_benchmarks
 from qalens.llm.decontamination import contamination
 
 
@@ -49,3 +50,11 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contamination(docs, none).first().n_hit == 0
     assert contamination(docs.limit(0), none).count() == 0
+
+
+def test_documents_with_a_short_item_go(spark, tmp_path):
+    items = [(1, "Who wrote Été?"), (2, "yes"), (3, " ".join(f"w{i}" for i in range(20))), (4, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["so: who wrote Été", "who wrote it, yes", "x " + " ".join(f"w{i}" for i in range(5, 15)), "w1 w2 w3", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in without_benchmarks(spark, docs, str(tmp_path)).collect()} == {1, 3, 4}
