@@ -152,16 +152,20 @@ def _judged(net: Network):
 
 
 def fitted(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> Network:
-    """Train a network on a bounded sample of ``text`` and ``lang``: a piece from anywhere in about ``texts`` texts of each language."""
-    rows = labelled.where("lang is not null and text is not null and text <> ''")
-    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    """Train a network on a bounded sample of ``text`` and ``lang``: a piece from anywhere in about ``texts`` texts of each language.
+
+    Copies of a text count once. Without any labelled text the network knows no language.
+    """
+    rows = labelled.where("lang is not null and text is not null and text <> ''").withColumn("digest", F.xxhash64("text"))
+    counts = {r.lang: r.n for r in rows.select("lang", "digest").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
-        raise ValueError("there is no labelled text to learn from")
-    chance, share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)), F.lit(None)
+        return Network([], *[np.zeros(0, np.float32)] * 5)
+    chance, share = F.pmod("digest", F.lit(1 << 20)), F.lit(None)
     for lang, n in counts.items():
         share = F.when(F.col("lang") == lang, (1 << 20) * texts / n).otherwise(share)
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
-    sample = rows.where(chance < share).select(F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), "lang").toArrow()
+    sample = rows.where(chance < share).select("lang", "digest", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text")).dropDuplicates(
+        ["lang", "digest"]).select("text", "lang").toArrow()
     order = sorted(zip(sample["text"].to_pylist(), sample["lang"].to_pylist()))
     return trained([t for t, _ in order], [k for _, k in order])
 
@@ -172,12 +176,15 @@ def identified(documents: DataFrame, network: Network) -> DataFrame:
     Returns a row per input row: ``document`` (a struct of all its columns),
     ``language``, ``score`` (its mean probability) and ``positions`` (bytes labelled
     with each of ``network.languages``). A text that is null or has no letter is
-    ``und`` with score 0.
+    ``und`` with score 0. If the network knows no language, that of other texts is null.
     """
     rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document")).select(
         "document", F.col("document.text").cast("string").alias("text"))
     kind = rows.schema["document"].dataType.simpleString()
     known = F.coalesce(F.col("document.text").cast("string").rlike(r"\p{L}"), F.lit(False))
+    if not network.languages:
+        return rows.select("document", F.when(~known, UNKNOWN).alias("language"), F.lit(0.0).alias("score"),
+                           F.array().cast("array<bigint>").alias("positions"))
     return rows.mapInArrow(_judged(network), f"document {kind}, language string, score double, positions array<long>").select(
         "document", F.when(known, F.col("language")).otherwise(UNKNOWN).alias("language"),
         F.when(known, F.col("score")).otherwise(0.0).alias("score"), "positions")

@@ -6,6 +6,8 @@ import os
 
 import numpy as np
 
+from corpus_pipeline import known_language
+from qalens.llm import language_id
 from qalens.llm.language_id import Network, _gradients, held_out_languages, identified, probabilities, trained, _states
 
 
@@ -43,3 +45,19 @@ def test_odd_texts(spark):
     assert [r.language for r in rows] == ["und", "und", "und", "x", "x", "y"]
     assert sum(rows[4].positions) == len(texts[4]) and rows[4].document.language == "z"
     assert identified(frame.limit(0), net).count() == 0
+
+
+def test_copies_of_a_text_count_once(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "trained", lambda texts, languages: list(zip(languages, texts)))
+    rows = [("x", f"text {i % 3}") for i in range(3000)] + [("y", f"other {i}") for i in range(2000)] + [("z", "text 1")]
+    sample = language_id.fitted(spark.createDataFrame(rows, "lang string, text string"), texts=100)
+    assert [r for r in sample if r[0] != "y"] == [("x", "text 0"), ("x", "text 1"), ("z", "text 1"), ("x", "text 2")]
+    assert 60 < len(sample) - 4 < 140
+
+
+def test_documents_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12", None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in known_language(spark, docs, "").collect()] == [(1, "some words", None)]
+    assert known_language(spark, docs.limit(0), "").count() == 0
+    rows = held_out_languages(docs).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.score) for r in rows] == [(None, 0), ("und", 0)]
