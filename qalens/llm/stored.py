@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from qalens.sources.storage import job_dir
 
@@ -17,3 +18,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = job_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, *order: Column, name: str = "number") -> DataFrame:
+    """``df`` with each row's place, from 0, in the order of all rows; no task sorts them alone."""
+    rows = stored(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        name, F.monotonically_increasing_id()), "numbered_rows")
+    # The upper bits of these ids name the partition, the lower 33 the row in it.
+    part = F.shiftright(name, 33)
+    # One row for each partition of the sort.
+    firsts = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_first"))
+    return rows.join(firsts, part == F.col("_part")).withColumn(
+        name, F.col("_first") + F.col(name).bitwiseAND((1 << 33) - 1)).drop("_part", "_first")
