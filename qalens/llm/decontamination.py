@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from qalens.llm.fingerprints import ALPHANUMERIC, mixed, slices, words
+from qalens.llm.fingerprints import ALPHANUMERIC, mixed, slices, text_of, words
 
 WINDOW = 10
 #: Benchmark text that is searched for at once; a larger benchmark takes several passes.
@@ -108,8 +108,8 @@ def _runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _searched(patterns: list[Patterns], names: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
-            found = words(batch["_text"], ALPHANUMERIC)
+        for batch in slices(batches, "document"):
+            found = words(text_of(batch), ALPHANUMERIC)
             marks = np.zeros(len(found.hashes) + 1, np.int64)
             for kind, step in (("hit_starts", 1), ("hit_ends", -1)):
                 old = batch[kind]
@@ -132,9 +132,9 @@ def _searched(patterns: list[Patterns], names: np.ndarray):
             lists, starts, ends = _runs(np.cumsum(marks)[:-1] > 0, found.offsets)
             ints = lambda values: pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(values, pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [batch["document"], batch["_text"], pa.array(np.diff(found.offsets), pa.int64()), ints(starts), ints(ends),
+                [batch["document"], pa.array(np.diff(found.offsets), pa.int64()), ints(starts), ints(ends),
                  pa.array([sorted(seen[i].union(x)) if i in seen else x for i, x in enumerate(old)], pa.list_(pa.string()))],
-                ["document", "_text", "n_words", "hit_starts", "hit_ends", "items"])
+                ["document", "n_words", "hit_starts", "hit_ends", "items"])
     return run
 
 
@@ -150,10 +150,10 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     """
     lists = ArrayType(IntegerType())
     out = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document")).select(
-        "document", F.col("document.text").cast("string").alias("_text"), F.lit(0).cast("long").alias("n_words"),
+        "document", F.lit(0).cast("long").alias("n_words"),
         F.array().cast(lists).alias("hit_starts"), F.array().cast(lists).alias("hit_ends"),
         F.array().cast(ArrayType(StringType())).alias("items"))
-    schema = StructType([out.schema["document"], StructField("_text", StringType()), StructField("n_words", LongType()),
+    schema = StructType([out.schema["document"], StructField("n_words", LongType()),
                          StructField("hit_starts", lists), StructField("hit_ends", lists),
                          StructField("items", ArrayType(StringType()))])
     texts = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text"))
@@ -164,7 +164,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
         found = patterns_of(block["text"].combine_chunks(), window)
         names = np.array([*block["item"].to_pylist(), None], object)[:-1]
         out = out.mapInArrow(_searched(found, names), schema)
-    return out.drop("_text")
+    return out
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

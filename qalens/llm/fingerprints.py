@@ -7,12 +7,14 @@ Upper-case A-Z counts as lower case. Words never cross texts.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes that belong to words when words are split at ASCII white space.
 SPACED = np.ones(256, bool)
@@ -131,12 +133,30 @@ def grams(found: Words, size: int) -> Words:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that ``column`` holds about ``size`` bytes of text, or one row, each."""
-    import pyarrow.compute as pc
+    """The batches cut so that ``column`` holds about ``size`` bytes of text, or one row, each.
 
+    ``column`` may be the struct ``document``, whose field ``text`` counts then. After the
+    last batch the process gives the memory that it no longer uses back to the system.
+    """
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        lengths = pc.fill_null(pc.binary_length(text_of(batch, column)), 0).to_numpy(zero_copy_only=False)
         groups = np.cumsum(lengths, dtype=np.int64) // size
         edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(lengths)] if len(lengths) else []
         for low, high in zip(edges, edges[1:]):
             yield batch.slice(low, high - low)
+        del batch
+    release_memory()
+
+
+def text_of(batch: pa.RecordBatch, column: str = "document") -> pa.Array:
+    """The texts of a batch: those of a column, or of the field ``text`` of a column of structs."""
+    found = batch[column]
+    return (pc.struct_field(found, "text") if pa.types.is_struct(found.type) else found).cast(pa.large_string())
+
+
+def release_memory() -> None:
+    """Give free memory back. Python processes outlive their tasks and would keep the most that any of them needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalens.llm.fingerprints import slices
+from qalens.llm.fingerprints import slices, text_of
 
 UNKNOWN = "und"
 WINDOW = 64
@@ -125,9 +125,8 @@ def windows(data: np.ndarray) -> np.ndarray:
 
 def _judged(net: Network):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            texts = [np.frombuffer(x.as_buffer(), np.uint8) if x.is_valid else np.zeros(0, np.uint8)
-                     for x in batch["text"].cast(pa.large_string())]
+        for batch in slices(batches, "document"):
+            texts = [np.frombuffer(x.as_buffer(), np.uint8) if x.is_valid else np.zeros(0, np.uint8) for x in text_of(batch)]
             sizes = np.array([len(x) for x in texts])
             counts = -(-sizes // WINDOW)
             data = np.concatenate([np.zeros((WINDOW, 0), np.uint8), *map(windows, texts)], 1)
@@ -178,8 +177,7 @@ def identified(documents: DataFrame, network: Network) -> DataFrame:
     with each of ``network.languages``). A text that is null or has no letter is
     ``und`` with score 0. If the network knows no language, that of other texts is null.
     """
-    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document")).select(
-        "document", F.col("document.text").cast("string").alias("text"))
+    rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document"))
     kind = rows.schema["document"].dataType.simpleString()
     known = F.coalesce(F.col("document.text").cast("string").rlike(r"\p{L}"), F.lit(False))
     if not network.languages:

@@ -4,7 +4,10 @@ Every document is a sequence of line fingerprints. Prefix doubling ranks its
 suffixes by their first 1, 2, 4, ... lines: a suffix's next rank comes from its
 own rank and that of the suffix as many lines further on. Suffixes of one rank
 share that many lines at least; two overlapping ranks tell whether runs of any
-length in between are equal. Of equal runs, all but the first are deleted.
+length in between are equal. So a group of suffixes with one pair of ranks is an
+interval of the suffix array whose common prefix reaches the least number of words.
+Of the equal runs of an interval, all but the first are deleted, and what overlaps
+or touches adds up to the longest repeated runs.
 """
 
 from __future__ import annotations
@@ -138,7 +141,8 @@ def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
         F.xxhash64(F.col("document.text").cast("string")).alias("digest"))
     text = F.col("document.text").cast("string")
     left = F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains("gone", i.cast("long"))), "\n")
-    return rows.join(gone, ["doc", "digest"], "left").select(
+    # Merged at every size, so that a run on more data takes the plan that was measured on less.
+    return rows.join(gone.hint("merge"), ["doc", "digest"], "left").select(
         "document", F.when(F.col("gone").isNull(), text).otherwise(left).alias("text"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed")).withColumn("words_left", F.coalesce(F.col("text").rlike(r"[^\x09-\x0D\x20]"), F.lit(False)))
 
