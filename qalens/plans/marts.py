@@ -128,14 +128,18 @@ def question_fact(questions: DataFrame) -> DataFrame:
     q = questions.select("id", "last_activity_date", "creation_date", "owner_user_id", "tags",
                          "answer_count", "comment_count", "score", "view_count",
                          "accepted_answer_id", F.length("body").cast("long").alias("body_chars"))
-    q = current_questions(q)
-    return q.select(
+    return current_questions(q).select(*fact_columns())
+
+
+def fact_columns() -> list[Column]:
+    """The fact table's columns, from rows that hold ``body_chars`` in place of the body."""
+    return [
         F.col("id").alias("question_id"), date_key("creation_date").alias("date_key"),
-        "owner_user_id", "tags",
+        F.col("owner_user_id"), F.col("tags"),
         F.when(F.col("tags").isNotNull(), tag_count("tags")).alias("tag_count"),
-        "answer_count", "comment_count", "score", "view_count",
-        F.col("accepted_answer_id").isNotNull().alias("is_accepted"), "body_chars",
-    )
+        *map(F.col, ("answer_count", "comment_count", "score", "view_count")),
+        F.col("accepted_answer_id").isNotNull().alias("is_accepted"), F.col("body_chars"),
+    ]
 
 
 def date_dimension(questions: DataFrame) -> DataFrame:
