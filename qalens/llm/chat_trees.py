@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qalens.llm.stored import stored
-from qalens.llm.tokens import tokenizer, tokenizer_ranks
+from qalens.llm.tokens import encoded, tokenizer, tokenizer_ranks
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 #: A tree that is larger goes on in a new sequence, which repeats the turns before.
@@ -54,7 +55,7 @@ def _unrole(text: str) -> str:
 
 def _built(ranks: bytes, limit: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(ranks).encode_ordinary
+        encode = partial(encoded, tokenizer(ranks))
         path, row = [], None  # the turns from the root to the last one written
 
         def start() -> dict:

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from qalens.llm.fingerprints import slices
 from qalens.llm.stored import stored
-from qalens.llm.tokens import tokenizer, tokenizer_ranks
+from qalens.llm.tokens import encoded, tokenizer, tokenizer_ranks
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
-ROUNDS = 60
+ROUNDS = 200
 _STEP = 0.5
 _NEAR_BEST = 0.98
 
@@ -142,7 +142,7 @@ def places(plan: dict[tuple[int, ...], int]) -> np.ndarray:
 
 def _pieces(ranks: bytes, limit: int, end: int, ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(tokenizer(ranks).encode, allowed_special="all")
+        encode = partial(encoded, tokenizer(ranks), special=True)
         part, seen = TaskContext.get().partitionId(), np.zeros(limit + 1, np.int64)
         for batch in slices(batches, "text"):
             rows = []

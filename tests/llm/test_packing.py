@@ -16,6 +16,7 @@ def test_sequences_hold_every_token_once(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = [None, "", " ", "a", "<|endoftext|>", "\n\n  tabs\t and spaces ", "Éèß 漢字 🙂 " * 50, "word " * 1023, "word " * 1022, "x1" * 9000]
     texts += ["one <|endoftext|>  two\n <|endoftext|><|endoftext|>\n", "cut <|endoftext|> " * 700]
+    texts += [" " * 2_000_000 + "end", "a" + "\n " * 600_000 + "<|endoftext|>" + "\t" * 1_100_000]
     texts += [f"text {i} " * (i * 7 % 400) for i in range(150)] + ["same words"] * 30
     frame = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, part string")
     rows = packed(frame.repartition(3)).collect()
