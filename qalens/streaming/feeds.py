@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from qalens.functions.columns import utc_date
+from qalens.functions.columns import utc_date, whole_minutes
 from qalens.operators.dedup import latest_per_key
 from qalens.sources import schemas
 from qalens.sources.storage import feed_version, job_dir
@@ -162,6 +162,59 @@ def read_current(spark: SparkSession, log: str) -> DataFrame:
     return latest_per_key(rows, "id", "last_activity_date").select(*INGEST_COLUMNS)
 
 
+# ---------------------------------------------------------------- time to first answer
+
+
+#: Posts are stored in groups of so many consecutive ids; a batch works on the groups that it touches.
+GROUP_IDS = 1 << 20
+POSTS = "question_id long, asked timestamp, version timestamp, answered timestamp, batch_id long, group long"
+WAITS = {"within_15_min": 14, "within_hour": 60, "within_day": 1440}
+
+
+def _answered_posts(rows: DataFrame) -> DataFrame:
+    """One row per question: its newest version, when that was asked, and its earliest answer so far."""
+    return rows.groupBy("group", "question_id").agg(
+        F.max_by("asked", "version").alias("asked"), F.max("version").alias("version"), F.min("answered").alias("answered"))
+
+
+def answer_times_stream(spark: SparkSession, root: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count per day of asking how many questions got a first answer within 15 minutes, an hour and a day.
+
+    An answer may come long before or after its question, so neither waits in memory:
+    each batch adds what it knows of its questions to ``posts`` and counts the touched
+    groups of ids anew from there. Nothing is held between batches but the checkpoint,
+    and a batch that is run again writes the same folders again.
+    """
+    q = read_stream(spark, table_path(root, "questions"), schemas.QUESTIONS, max_files_per_trigger)
+    a = read_stream(spark, table_path(root, "answers"), schemas.ANSWERS, max_files_per_trigger)
+    seen = q.select(F.col("id").alias("question_id"), F.col("creation_date").alias("asked"), F.col("last_activity_date").alias("version"),
+                    F.lit(None).cast("timestamp").alias("answered")).unionByName(
+        a.select(F.col("parent_id").alias("question_id"), F.col("creation_date").alias("answered")), allowMissingColumns=True)
+    seen = seen.where("question_id is not null").withColumn("group", F.floor(F.col("question_id") / GROUP_IDS))
+    posts, counts = f"{out_dir}/posts", f"{out_dir}/counts"
+    write_counts = _batch_log_writer(counts)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        own = f"{posts}/batch_id={batch_id}"
+        _answered_posts(batch).repartition("group").write.mode("overwrite").partitionBy("group").parquet(own)
+        session = batch.sparkSession
+        groups = [r[0] for r in session.read.schema(POSTS).parquet(own).select("group").distinct().collect()]  # one for each million ids
+        known = _answered_posts(session.read.schema(POSTS).parquet(posts).where(F.col("group").isin(groups) & (F.col("batch_id") <= batch_id)))
+        waited = whole_minutes("asked", "answered")
+        write_counts(known.where("asked is not null").groupBy("group", utc_date("asked").alias("day")).agg(
+            F.count(F.lit(1)).alias("questions"), *[F.count_if(waited <= most).alias(name) for name, most in WAITS.items()]), batch_id)
+
+    _run(seen.writeStream.foreachBatch(count), f"{out_dir}/checkpoint")
+    return read_answer_times(spark, counts)
+
+
+def read_answer_times(spark: SparkSession, counts: str) -> DataFrame:
+    """The newest counts of every group of ids, added up per day."""
+    log = spark.read.parquet(counts)
+    newest = log.groupBy("group").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(newest, ["group", "batch_id"]).groupBy("day").agg(*[F.sum(c).alias(c) for c in ("questions", *WAITS)])
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -180,3 +233,7 @@ def run_daily_votes_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stream_questions_ingest(spark: SparkSession, root: str) -> DataFrame:
     return stream_questions_ingest(spark, root, _resumable(spark, "current_questions", root, "questions"))
+
+
+def run_answer_times_stream(spark: SparkSession, root: str) -> DataFrame:
+    return answer_times_stream(spark, root, _resumable(spark, "answer_times", root, "questions", "answers"))

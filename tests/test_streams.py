@@ -84,3 +84,19 @@ def test_daily_votes_equal_batch(spark, arriving):
         F.count_if(~F.col("vote_type_id").isin(2, 3)).alias("other"))
     cols = ["post_id", "day", "up", "down", "other"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_answer_times_equal_batch(spark, arriving):
+    src, root, out, step = arriving
+    step(["questions", "answers"], 0)
+    feeds.answer_times_stream(spark, root, out, max_files_per_trigger=2)
+    step(["answers", "questions"], 1)
+    got = feeds.answer_times_stream(spark, root, out, max_files_per_trigger=1)
+    first = spark.read.parquet(f"{src}/answers.parquet").groupBy(F.col("parent_id").alias("id")).agg(F.min("creation_date").alias("answered"))
+    minutes = F.expr("cast((unix_micros(answered) - unix_micros(creation_date)) / 60000000 as long)")
+    want = current_questions(spark.read.parquet(f"{src}/questions.parquet")).join(first, "id", "left").groupBy(
+        F.to_date("creation_date").alias("day")).agg(
+        F.count("id").alias("questions"), F.count_if(minutes < 15).alias("within_15_min"),
+        F.count_if(minutes <= 60).alias("within_hour"), F.count_if(minutes <= 1440).alias("within_day"))
+    cols = ["day", "questions", "within_15_min", "within_hour", "within_day"]
+    assert _rows(got, cols) == _rows(want, cols)
