@@ -129,7 +129,6 @@ def asker_turnover(summaries: DataFrame) -> DataFrame:
     # Every earlier quarter is looked up by its date.
     start = quarters.agg(F.min("quarter")).first()[0]
     later = quarters.select(F.col("quarter").alias("second_quarter"), F.col("askers").alias("after"))
-    start = first.first()
     if start is None:
         earlier = later.withColumn("first_quarter", F.col("second_quarter")).limit(0)
     else:
