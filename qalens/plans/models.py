@@ -88,12 +88,12 @@ def _feature_stages(inputs: list[str]) -> list:
     ]
 
 
-# Inputs of each model. Hashed tag indicators (``tag_vec``) overfit on small
-# training sets and lowered held-out quality in our measurements, so the tag
-# enters as the count of tags; pass ``tag_vec`` in ``inputs`` to use them.
+# Inputs of each model. Hashed tag indicators (``tag_vec``) overfit the acceptance
+# model on small training sets, so the tag enters there as the count of tags. The
+# latency model has a penalty that holds back rare tags more than common ones.
 ACCEPTANCE_INPUTS = ["body_vec", "body_chars", "hour_vec", "weekday_vec", "first_question",
                      "prior_questions", "tag_count"]
-LATENCY_INPUTS = ["hour_vec", "weekday_vec", "body_vec", "body_chars", "tag_count"]
+LATENCY_INPUTS = ["hour_vec", "weekday_vec", "body_vec", "tag_count", "tag_vec", "year_index"]
 
 
 def _split(df: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -137,8 +137,8 @@ def answer_latency_model(questions: DataFrame, answers: DataFrame,
     data = data.join(first, data["question_id"] == first["_p"], "inner").withColumn(
         "label", F.log1p(F.greatest(whole_minutes("creation_date", "_f"), F.lit(0)).cast("double")))
     train, test = _split(data, cutoff)
-    reg = LinearRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.1,
-                           elasticNetParam=0.0)
+    reg = LinearRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.05,
+                           elasticNetParam=0.0, standardization=False)
     model = Pipeline(stages=[*_feature_stages(inputs), reg]).fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
