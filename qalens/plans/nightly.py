@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from qalens.functions.columns import month_start, utc_date, utc_instant, whole_hours
 from qalens.operators.dedup import current_questions
 from qalens.plans import marts
-from qalens.plans.quality import FRESHNESS_TABLES, read_all
+from qalens.plans.quality import FRESHNESS_TABLES, check_freshness, read_all, require_fresh
 from qalens.sources.storage import feed_version, job_dir
 from qalens.sources.tables import table_path
 
@@ -103,6 +103,18 @@ def nightly_refresh(spark: SparkSession, tables: dict[str, DataFrame], folder: s
     return spark.read.schema(NIGHT_SCHEMA).parquet(record)
 
 
+def load_night(spark: SparkSession, tables: dict[str, DataFrame], folder: str, night: date,
+               max_lag_hours: int = MAX_LAG_HOURS) -> DataFrame:
+    """Load one night, or stop with an error that names the stale tables before anything is written.
+
+    For a scheduler that should halt the jobs after this one and try the same night again later.
+    """
+    cut = _cut(night)
+    known = {name: df.where(F.col("creation_date") < utc_instant(cut)) for name, df in tables.items()}
+    require_fresh(check_freshness(known, cut, max_lag_hours))
+    return nightly_refresh(spark, tables, folder, [night], max_lag_hours)
+
+
 def run_nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
     """All nights over the tables in ``root``; a second run goes on where the first one stopped."""
     version = feed_version(spark, *[table_path(root, t) for t in FRESHNESS_TABLES])

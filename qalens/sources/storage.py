@@ -17,12 +17,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder for stored outputs and checkpoints.
 
     ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
-    context) wins; without one, a folder under the SQL warehouse, where the
-    session keeps its managed tables, is used. The choice is also set as the
+    context) wins. Without one, a local session uses a folder under the SQL
+    warehouse; on a cluster, where that may be local to each machine, it is an error. The choice is also set as the
     context's checkpoint folder so that ``DataFrame.checkpoint`` works.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
