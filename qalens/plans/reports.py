@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qalens.functions.columns import (
@@ -280,6 +280,40 @@ def weekend_effect(questions: DataFrame, year: int = 2022) -> DataFrame:
         F.col("accepted_rate").desc(), "day_type")
 
 
+def acceptance_change_drivers(questions: DataFrame, tags: Sequence[str] = ("python", "dbt")) -> DataFrame:
+    """Each year's change in acceptance, split into a changed share of newcomers and changed rates of both groups.
+
+    A newcomer's question is the first of its owner. That is a grouped minimum, so an
+    owner with very many questions is reduced before the shuffle. Populations are all
+    questions with an owner and those with exactly one of ``tags``.
+    """
+    q = current_questions(questions.select(
+        "id", "last_activity_date", "creation_date", "owner_user_id", "tags", "accepted_answer_id")).where("owner_user_id is not null")
+    firsts = q.groupBy("owner_user_id").agg(F.min(F.struct("creation_date", "id")).alias("_f")).select(F.col("_f.id").alias("_first"))
+    q = q.join(firsts, q["id"] == firsts["_first"], "left").select(
+        calendar_year("creation_date").alias("year"), F.col("_first").isNotNull().alias("newcomer"),
+        F.col("accepted_answer_id").isNotNull().cast("double").alias("good"),
+        F.explode(F.array_compact(F.array(F.lit("all"), F.when(F.col("tags").isin(list(tags)), F.col("tags"))))).alias("population"))
+    new, old = F.col("newcomer"), ~F.col("newcomer")
+    years = q.groupBy("population", "year").agg(
+        F.count(F.lit(1)).alias("questions"), F.count_if(new).alias("newcomers"), F.avg("good").alias("accepted_rate"),
+        F.avg(F.when(new, F.col("good"))).alias("_new"), F.avg(F.when(old, F.col("good"))).alias("_old"))
+    # One row per population and year.
+    before = Window.partitionBy("population").orderBy("year")
+    share = F.col("newcomers") / F.col("questions")
+    pairs = years.withColumn("_s", share).select("*", *[F.lag(c).over(before).alias(f"{c}0") for c in ("_s", "accepted_rate", "_new", "_old")])
+
+    def effects(rate: str, now: Column, then: Column) -> tuple[Column, Column]:
+        r, r0 = (F.coalesce(a, b, F.lit(0.0)) for a, b in ((rate, f"{rate}0"), (f"{rate}0", rate)))
+        return (now - then) * (r + r0) / 2, (r - r0) * (now + then) / 2
+
+    first, second = effects("_new", F.col("_s"), F.col("_s0")), effects("_old", 1 - F.col("_s"), 1 - F.col("_s0"))
+    tidy = lambda c: F.when(F.abs(c) < 1e-12, 0.0).otherwise(c)
+    return pairs.select(
+        "population", "year", "questions", "newcomers", "accepted_rate", tidy(F.col("accepted_rate") - F.col("accepted_rate0")).alias("rate_change"),
+        tidy(first[0] + second[0]).alias("mix_effect"), tidy(first[1] + second[1]).alias("group_effect"))
+
+
 def first_answers(answers: DataFrame, start=None, end=None) -> DataFrame:
     """Earliest answer time per question, optionally within a range of instants.
 
@@ -417,3 +451,7 @@ def run_engagement_velocity(spark: SparkSession, root: str) -> DataFrame:
 
 def run_adjusted_factor_effects(spark, root):
     return adjusted_factor_effects(*(scan_table(spark, t, root) for t in ("questions", "answers", "post_history")))
+
+
+def run_acceptance_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return acceptance_change_drivers(scan_table(spark, "questions", root))
