@@ -43,3 +43,19 @@ def position_within(df: DataFrame, key: str, ts: str, tiebreak: str | None = Non
     j = d.join(offsets, d[key].eqNullSafe(offsets["_k"]) & d["_bucket"].eqNullSafe(offsets["_b"]))
     return j.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_bucket", "_local", "_k", "_b", "_offset")
+
+
+def numbered(df: DataFrame, by: str, out: str = "number") -> DataFrame:
+    """``df`` with ``out``: each row's place, from 1, in the order of ``by`` over all rows.
+
+    Every task sorts and numbers one range of values, and a range adds the rows of
+    those before it. The numbered rows are checkpointed, so both steps see the same ranges.
+    """
+    shared_dir(df.sparkSession)
+    rows = df.repartitionByRange(by).sortWithinPartitions(by).select(
+        "*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_row")).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    ranges = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")).select(
+        "_range", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(ranges, "_range").withColumn(
+        out, F.col("_row") - F.col("_first") + F.col("_before") + 1).drop("_range", "_row", "_first", "_before")

@@ -44,9 +44,9 @@ def run_write_partitioned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_refresh_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh every day that has questions, then read the stored table."""
-    path = job_dir(spark, "daily_metrics") + "/daily_tag_metrics"
-    marts.refresh_daily_metrics(spark, scan_table(spark, "questions", root), None, path)
+    """Fill the daily table of the present files; a second run goes on where the first one stopped."""
+    path = job_dir(spark, "daily_metrics", feed_version(spark, table_path(root, "questions"))) + "/daily_tag_metrics"
+    marts.fill_daily_metrics(spark, scan_table(spark, "questions", root), path)
     return marts.read_daily_metrics(spark, path)
 
 

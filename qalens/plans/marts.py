@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from qalens.functions.columns import (
     date_key,
@@ -26,6 +27,7 @@ from qalens.functions.columns import (
 from qalens.operators.dedup import current_questions, distinct_by_id, latest_per_key
 from qalens.operators.tags import explode_positions, explode_tag_set
 from qalens.sources import schemas
+from qalens.sources.storage import data_files, folder_exists
 from qalens.sources.tables import apply_contract, scan_table, table_path
 
 
@@ -41,11 +43,13 @@ def load_typed_tables(spark: SparkSession, root: str, out_dir: str,
     """Write every delivered table with its declared schema; list its columns.
 
     Values that do not convert become null and missing declared columns are
-    added as null; rows are written as read. Returns one row per table and
-    column with the written row count and the column's null count, computed
-    from the written tables in one scan each.
+    added as null; rows are written as read. The deprecated table of all posts stays
+    declared in the catalogue, with the description that names its successors. Returns
+    one row per table and column with the written row count and the column's null
+    count, computed from the written tables in one scan each.
     """
     _micros(spark)
+    declare_table(spark, DATABASE, LEGACY_TABLE)
     parts = []
     for name in names:
         typed = apply_contract(scan_table(spark, name, root), schemas.DELIVERED[name])
@@ -71,15 +75,16 @@ DATABASE = "qalens"
 LEGACY_TABLE = "stackoverflow_posts"
 
 
-def declare_table(spark: SparkSession, database: str, name: str, path: str | None = None) -> str:
+def declare_table(spark: SparkSession, database: str, name: str, path: str | None = None,
+                  schema: StructType | None = None) -> str:
     """Declare a warehouse table with its columns and description; return its full name.
 
-    With ``path`` the table shows the Parquet files there, also if it was declared before.
+    ``schema`` is needed for tables outside the declared catalogue. With ``path`` the table shows the Parquet files there, also if it was declared before.
     """
     full = f"{database}.{name}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     if not spark.catalog.tableExists(full):
-        spark.catalog.createTable(full, path=path, source="parquet", schema=schemas.CATALOGUE[name],
+        spark.catalog.createTable(full, path=path, source="parquet", schema=schema or schemas.CATALOGUE[name],
                                   description=schemas.DESCRIPTIONS.get(name))
     elif path is not None:
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
@@ -218,13 +223,12 @@ def partition_profile(spark: SparkSession, path: str, table_name: str = "questio
                       ) -> DataFrame:
     """Whether a written table is partitioned, and its rows per partition.
 
-    The table is listed once. Its partition columns are the ``name=value``
-    folders between ``path`` and a data file, read from the file list Spark
-    already holds for planning; the counts read only the partition column,
-    which Parquet answers from file metadata.
+    Its partition columns are the ``name=value`` folders between ``path`` and any
+    one data file; the counts read only the partition column, which Parquet
+    answers from file metadata.
     """
     stored = spark.read.parquet(path)
-    part_cols = partition_columns(path, stored.inputFiles())
+    part_cols = partition_columns(path, [f.path for f in data_files(spark, path).take(1)])
     if not part_cols:
         return stored.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(table_name).alias("table_name"), F.lit(None).cast("string").alias("partition_column"),
@@ -297,7 +301,7 @@ def refresh_daily_metrics(spark: SparkSession, questions: DataFrame, days: Itera
     """
     if days is None:
         done = question_days(questions)
-        if stored_days(spark, path):
+        if folder_exists(spark, path):
             done = done.union(read_stored_days(spark, path).select("day")).distinct()
     else:
         done = spark.createDataFrame([(d,) for d in sorted(set(days))], "day date")
@@ -307,12 +311,6 @@ def refresh_daily_metrics(spark: SparkSession, questions: DataFrame, days: Itera
         "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
-def stored_days(spark: SparkSession, path: str) -> bool:
-    """Whether the table has been written before."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
-
-
 def read_stored_days(spark: SparkSession, path: str) -> DataFrame:
     """The stored table with the rows that only record a refresh."""
     stored = spark.read.schema("tag string, questions bigint, answers bigint, answered_rows bigint, "
@@ -325,6 +323,21 @@ def read_daily_metrics(spark: SparkSession, path: str) -> DataFrame:
         "day", "tag", "questions", "answers", "answered_rows", "accepted", "score_sum")
 
 
+def fill_daily_metrics(spark: SparkSession, questions: DataFrame, path: str, days_per_step: int = 366) -> None:
+    """Refresh every day that has questions, oldest first, and skip the days already stored.
+
+    A day is stored whole or not at all, so a run that broke off goes on with the day
+    that failed. It is meant for a table filled from one state of ``questions``; days
+    whose questions have changed since are for ``refresh_daily_metrics``.
+    """
+    days = question_days(questions).where("day is not null")
+    if folder_exists(spark, path):
+        days = days.join(read_stored_days(spark, path).select("day").distinct(), "day", "left_anti")
+    left = [r.day for r in days.orderBy("day").collect()]  # one value per calendar day
+    for first in range(0, len(left), days_per_step):
+        refresh_daily_metrics(spark, questions, left[first:first + days_per_step], path)
+
+
 def question_days(questions: DataFrame) -> DataFrame:
     """The UTC days that have questions, as a small DataFrame to drive refreshes."""
     return questions.select(utc_date("creation_date").alias("day")).distinct()
@@ -347,15 +360,17 @@ def merge_snapshots(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_key(stored.unionByName(batch.select(*cols)), "id", "last_activity_date")
 
 
-def upsert_questions(spark: SparkSession, batch: DataFrame, current: str) -> str:
-    """Merge ``batch`` into the table stored at ``current``; return the folder of the merged table.
+def upsert_questions(spark: SparkSession, batch: DataFrame, table: str, folder: str) -> DataFrame:
+    """Merge ``batch`` into the catalogue table ``table`` (database and name); return the merged table.
 
-    Each merge writes a new folder beside the one it reads, which stays as it is.
-    So a merge can be repeated, also after one that broke off half-way.
+    The merged rows go to a new folder in ``folder``, and only then does the table
+    show them. So readers never see half a merge, and one that broke off, or is
+    repeated, does no harm.
     """
-    merged = f"{current.rstrip('/').rpartition('/')[0]}/{uuid4().hex}"
-    merge_snapshots(spark.read.parquet(current), batch).write.parquet(merged)
-    return merged
+    merged = f"{folder.rstrip('/')}/{uuid4().hex}"
+    rows = merge_snapshots(spark.table(table), batch)
+    rows.write.parquet(merged)
+    return spark.table(declare_table(spark, *table.split("."), merged, rows.schema))
 
 
 # ---------------------------------------------------------------- snapshot diff

@@ -19,7 +19,7 @@ from qalens.functions.columns import month_start, utc_date, utc_instant, whole_h
 from qalens.operators.dedup import current_questions
 from qalens.plans import marts
 from qalens.plans.quality import FRESHNESS_TABLES, check_freshness, read_all, require_fresh
-from qalens.sources.storage import feed_version, job_dir
+from qalens.sources.storage import feed_version, folder_exists, job_dir
 from qalens.sources.tables import table_path
 
 MAX_LAG_HOURS = 48
@@ -85,7 +85,7 @@ def nightly_refresh(spark: SparkSession, tables: dict[str, DataFrame], folder: s
     """
     record = f"{folder}/nights"
     done = []
-    if marts.stored_days(spark, record):
+    if folder_exists(spark, record):
         done = sorted(spark.read.schema(NIGHT_SCHEMA).parquet(record).collect(), key=lambda r: r.night)
     open_nights = sorted(set(nights) - {r.night for r in done})
     lags = feed_lags(tables, open_nights) if open_nights else {}

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qalens.functions.columns import month_start, split_tags, utc_date, utc_instant
-from qalens.plans.marts import date_dimension, fact_columns, stored_days
-from qalens.sources.storage import feed_version, job_dir
+from qalens.plans.marts import date_dimension, fact_columns
+from qalens.sources.storage import feed_version, folder_exists, job_dir
 from qalens.sources.tables import scan_table, table_path
 
 #: Monthly loads that one pass over the feed takes in.
@@ -34,7 +34,7 @@ FACT_COLUMNS = ["id", "last_activity_date", "creation_date", "owner_user_id", "t
 
 def finished_loads(spark: SparkSession, folder: str) -> DataFrame:
     """One row per finished load, with the run that wrote it."""
-    if stored_days(spark, f"{folder}/loads"):
+    if folder_exists(spark, f"{folder}/loads"):
         return spark.read.schema(LOAD_SCHEMA).parquet(f"{folder}/loads")
     return spark.createDataFrame([], LOAD_SCHEMA)
 

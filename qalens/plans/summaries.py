@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from qalens.functions.columns import utc_date, whole_minutes
 from qalens.operators.dedup import current_questions, latest_per_key
-from qalens.plans.marts import on_days, stored_days
-from qalens.sources.storage import job_dir
+from qalens.plans.marts import on_days
+from qalens.sources.storage import folder_exists, job_dir
 from qalens.sources.tables import scan_table
 
 #: Values that a quantile sketch keeps, about. The rank of an answer is then off by 0.15 % of the values (one standard error).
@@ -31,7 +31,7 @@ def _append_days(summaries: DataFrame, days: Sequence[date] | None, path: str) -
     """Add a newer row for each summarised day, and an empty one for each of ``days`` that has nothing left."""
     spark = summaries.sparkSession
     version = 1
-    if stored_days(spark, path):
+    if folder_exists(spark, path):
         version += spark.read.parquet(path).agg(F.max("version")).first()[0] or 0
     if days is not None:
         asked = spark.createDataFrame([(d,) for d in sorted(set(days))], "day date")

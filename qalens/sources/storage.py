@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -41,6 +41,12 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     return f"{shared_dir(spark)}/qalens/{job}/{run}"
 
 
+def data_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The data files under ``paths``: ``path``, ``length`` and ``modificationTime``. No file is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths)).select(
+        "path", "length", "modificationTime")
+
+
 def feed_version(spark: SparkSession, *paths: str) -> str:
     """A name for what the files under ``paths`` hold now.
 
@@ -48,7 +54,34 @@ def feed_version(spark: SparkSession, *paths: str) -> str:
     ``job_dir`` it lets a stopped job find its own work, while new data never
     meets results of old data. Only the file listing is read.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
     mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-    n, total = files.agg(F.count(F.lit(1)), F.sum(mark)).first()
+    n, total = data_files(spark, *paths).agg(F.count(F.lit(1)), F.sum(mark)).first()
     return uuid.uuid5(uuid.NAMESPACE_URL, f"{sorted(paths)} {n} {total}").hex
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def growing_job_dir(spark: SparkSession, job: str, *paths: str) -> str:
+    """A folder for a job that takes in only what is new under ``paths``.
+
+    It stays the same while files are only added, so the job goes on from what it
+    has. Once a file that it may have read is changed or gone, a new folder starts
+    the job anew. The files seen are listed beside the folders.
+    """
+    base = job_dir(spark, job, uuid.uuid5(uuid.NAMESPACE_URL, " ".join(sorted(paths))).hex)
+    listings = f"{base}/listings"
+    present = data_files(spark, *paths)
+    facts, state = present.columns, 0
+    if folder_exists(spark, listings):
+        seen = spark.read.parquet(listings)
+        state = seen.agg(F.max("state")).first()[0] or 0
+        seen = seen.where(F.col("state") == state).select(*facts)
+        if not seen.join(present, facts, "left_anti").isEmpty():
+            state += 1
+        else:
+            present = present.join(seen, facts, "left_anti")
+    present.withColumn("state", F.lit(state)).coalesce(1).write.mode("append").parquet(listings)
+    return f"{base}/state-{state}"

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from qalens.functions.columns import utc_date, whole_minutes
 from qalens.operators.dedup import latest_per_key
 from qalens.sources import schemas
-from qalens.sources.storage import feed_version, job_dir
+from qalens.sources.storage import folder_exists, growing_job_dir
 from qalens.sources.tables import table_path
 
 
@@ -137,29 +137,42 @@ INGEST_COLUMNS = ["id", "last_activity_date", "score", "view_count", "tags", "ac
 
 
 def stream_questions_ingest(spark: SparkSession, root: str, out_dir: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None, merge_every: int = 16) -> DataFrame:
     """Upsert streamed question snapshots into a current-questions table.
 
-    Each batch keeps its newest row per id and appends it to the batch log;
-    the table is the newest row per id over the log (greatest
-    ``last_activity_date``), so late older snapshots and repeats change
-    nothing and the result does not depend on batch sizes or restarts.
+    Each batch keeps its newest row per id in the batch log. Every ``merge_every``
+    batches the log is merged into the table, so reading takes the newest merged
+    table and the few batches after it. The greatest ``last_activity_date`` wins:
+    late older snapshots and repeats change nothing, and the result does not
+    depend on batch sizes or restarts.
     """
     q = read_stream(spark, table_path(root, "questions"), schemas.QUESTIONS, max_files_per_trigger)
     q = q.select(*INGEST_COLUMNS).where(F.col("id").isNotNull())
-    log = f"{out_dir}/updates"
-    writer = _batch_log_writer(log)
+    writer = _batch_log_writer(f"{out_dir}/updates")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         writer(latest_per_key(batch, "id", "last_activity_date"), batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            read_current(batch.sparkSession, out_dir, batch_id).write.mode("overwrite").parquet(
+                f"{out_dir}/merged/batch_id={batch_id}")
 
     _run(q.writeStream.foreachBatch(upsert), f"{out_dir}/checkpoint")
-    return read_current(spark, log)
+    return read_current(spark, out_dir)
 
 
-def read_current(spark: SparkSession, log: str) -> DataFrame:
-    rows = spark.read.parquet(log).drop("batch_id")
-    return latest_per_key(rows, "id", "last_activity_date").select(*INGEST_COLUMNS)
+def read_current(spark: SparkSession, out_dir: str, merging: int | None = None) -> DataFrame:
+    """The current-questions table; for the merge of batch ``merging``, what it must hold."""
+    updates = spark.read.parquet(f"{out_dir}/updates")
+    if merging is not None:
+        updates = updates.where(F.col("batch_id") <= merging)
+    if folder_exists(spark, f"{out_dir}/merged"):
+        merged = spark.read.parquet(f"{out_dir}/merged")
+        if merging is not None:  # a merge that is run again doesn't read its own first try
+            merged = merged.where(F.col("batch_id") < merging)
+        last = merged.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            updates = updates.where(F.col("batch_id") > last).unionByName(merged.where(F.col("batch_id") == last))
+    return latest_per_key(updates, "id", "last_activity_date").select(*INGEST_COLUMNS)
 
 
 # ---------------------------------------------------------------- time to first answer
@@ -219,8 +232,8 @@ def read_answer_times(spark: SparkSession, counts: str) -> DataFrame:
 
 
 def _resumable(spark: SparkSession, job: str, root: str, *tables: str) -> str:
-    """The job's folder for the present files: a stopped stream goes on from its checkpoint there."""
-    return job_dir(spark, job, feed_version(spark, *[table_path(root, t) for t in tables]))
+    """The job's folder, whose checkpoint knows the files already read: only added ones are read next."""
+    return growing_job_dir(spark, job, *[table_path(root, t) for t in tables])
 
 
 def run_hourly_questions_stream(spark: SparkSession, root: str) -> DataFrame:

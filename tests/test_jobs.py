@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from qalens.operators.dedup import current_questions
 from qalens.plans import jobs, marts, quality, reports
+from qalens.sources import schemas
 from qalens.sources.tables import scan_table
 from tests.conftest import data_dir
 
@@ -60,11 +61,48 @@ def test_days_that_lost_their_questions_disappear(spark, sf001):
         assert _rows(stored) == _rows(marts.daily_tag_metrics(fewer), stored.columns)
 
 
+def test_a_stopped_fill_goes_on_with_the_day_that_failed(spark, sf001, monkeypatch):
+    q = scan_table(spark, "questions", sf001)
+    days = sorted(r.day for r in marts.question_days(q).collect())
+    path, refreshed, refresh = _scratch() + "/daily", [], marts.refresh_daily_metrics
+
+    def failing(spark, questions, days, path):
+        if len(refreshed) == 2 * 100:
+            raise OSError("lost")
+        refresh(spark, questions, days, path)
+        refreshed.extend(days)
+
+    monkeypatch.setattr(marts, "refresh_daily_metrics", failing)
+    with pytest.raises(OSError):
+        marts.fill_daily_metrics(spark, q, path, days_per_step=100)
+    monkeypatch.setattr(marts, "refresh_daily_metrics", lambda *a: (refresh(*a), refreshed.extend(a[2])))
+    marts.fill_daily_metrics(spark, q, path)
+    marts.fill_daily_metrics(spark, q, path)
+    assert refreshed == days  # in order, and each day once
+    stored = marts.read_daily_metrics(spark, path)
+    assert _rows(stored) == _rows(marts.daily_tag_metrics(q), stored.columns)
+
+
+def test_typed_load_keeps_rows_and_the_legacy_table(spark, odd):
+    listed = marts.load_typed_tables(spark, odd, _scratch(), ["votes", "users"]).collect()
+    for name in ("votes", "users"):
+        rows = scan_table(spark, name, odd)
+        got = sorted((r for r in listed if r.table_name == name), key=lambda r: r.position)
+        assert [r.column_name for r in got] == schemas.DELIVERED[name].names
+        assert {r.rows for r in got} == {rows.count()}
+        assert {r.column_name: r.nulls for r in got}["id"] == rows.where("id is null").count()
+    legacy = spark.catalog.getTable(f"{marts.DATABASE}.{marts.LEGACY_TABLE}")
+    assert legacy.description == schemas.DESCRIPTIONS[marts.LEGACY_TABLE]
+
+
 def test_a_repeated_merge_gives_the_same_table(spark, sf001):
     rows = scan_table(spark, "questions", sf001).where("id is not null").select(*marts.UPSERT_COLUMNS)
-    path = _scratch() + "/first"
-    current_questions(rows.where("id % 2 = 0")).write.parquet(path)
-    one, two = (spark.read.parquet(marts.upsert_questions(spark, rows, path)) for _ in range(2))
+    folder = _scratch()
+    first = current_questions(rows.where("id % 2 = 0"))
+    first.write.parquet(f"{folder}/first")
+    table = marts.declare_table(spark, "merges", "questions", f"{folder}/first", first.schema)
+    one, two = (marts.upsert_questions(spark, rows, table, folder) for _ in range(2))
+    assert sorted(map(str, spark.table(table).collect())) == sorted(map(str, two.collect()))
     assert sorted(map(str, one.collect())) == sorted(map(str, two.collect())) == sorted(map(str, current_questions(rows).collect()))
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qalens.operators.dedup import current_questions
+from qalens.sources import schemas, storage
 from qalens.streaming import feeds
 from tests.conftest import data_dir
 
@@ -46,14 +47,36 @@ def arriving(request, spark):
 def test_questions_ingest_survives_restart(spark, arriving):
     src, root, out, step = arriving
     step(["questions"], 0)
-    feeds.stream_questions_ingest(spark, root, out, max_files_per_trigger=1)
+    feeds.stream_questions_ingest(spark, root, out, max_files_per_trigger=1, merge_every=2)
     step(["questions"], 1)
-    got = feeds.stream_questions_ingest(spark, root, out, max_files_per_trigger=2)
+    got = feeds.stream_questions_ingest(spark, root, out, max_files_per_trigger=2, merge_every=2)
     want = current_questions(spark.read.parquet(f"{src}/questions.parquet"))
     cols = feeds.INGEST_COLUMNS
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_only_added_files_are_read_and_changed_ones_start_anew(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = f"{root}/questions.parquet"
+
+    def deliver(ids, mode):
+        spark.createDataFrame([dict.fromkeys(schemas.QUESTIONS.names) | {"id": i} for i in ids], schemas.QUESTIONS).coalesce(
+            1).write.mode(mode).parquet(files)
+        return sorted(r.id for r in feeds.run_stream_questions_ingest(spark, root).collect())
+
+    def log():
+        folder = storage.growing_job_dir(spark, "current_questions", files)
+        return folder, sorted(tuple(r) for r in spark.read.parquet(f"{folder}/updates").select("batch_id", "id").collect())
+
+    assert deliver([1, 2], "append") == [1, 2]
+    first = log()
+    assert deliver([3], "append") == [1, 2, 3]
+    second = log()
+    assert second == (first[0], [(0, 1), (0, 2), (1, 3)])
+    assert deliver([4], "overwrite") == [4]
+    assert log()[0] != first[0]
+
+
 def test_hourly_counts_equal_batch(spark, arriving):
     src, root, out, step = arriving
     step(["questions", "answers"], 1)
