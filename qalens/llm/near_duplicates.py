@@ -123,19 +123,24 @@ def _sharing_rare(documents: DataFrame, sets: DataFrame, percent: int) -> DataFr
     Each set is sorted, rare shingles first. Two sets can only share what follows
     their first common shingle, so pairs for which that is too little don't meet:
     neither texts without a link nor copies that each have edits of their own.
+    The smaller set of a pair must share more of itself than the larger one, so it
+    looks for partners with fewer shingles; those of one group only bring none.
     """
     shingles = documents.join(sets, "doc").select("doc", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    ordered = shingles.join(counts, "shingle", "left").groupBy("doc", "group", "size").agg(
-        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("all"))
+    counts = shingles.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("group") != F.max("group")).alias("between")).where("n > 1")
+    ordered = shingles.join(counts, "shingle", "left").groupBy("doc", "group", "size").agg(F.sort_array(F.collect_list(F.struct(
+        F.coalesce("n", F.lit(1)).alias("n"), "shingle", F.coalesce("between", F.lit(False)).alias("between")))).alias("all"))
     first = stored(ordered.select("doc", "group", "size", F.posexplode("all").alias("at", "one")).where(
-        (F.col("one.n") > 1) & (100 * (F.col("size") - F.col("at")) >= percent * F.col("size"))).select(
+        F.col("one.between") & (100 * (F.col("size") - F.col("at")) >= percent * F.col("size"))).select(
         "doc", "group", "size", (F.col("size") - F.col("at")).alias("rest"), "one.shingle"), "rare_shingles")
     side = lambda x: first.select(F.col("doc").alias(x), F.col("group").alias(f"g{x}"), F.col("size").alias(f"s{x}"),
                                   F.col("rest").alias(f"r{x}"), "shingle")
-    return side("a").join(side("b"), "shingle").where(
-        (F.col("ga") != F.col("gb")) & (F.col("a") > F.col("b"))
-        & ((100 + percent) * F.least("ra", "rb") >= percent * (F.col("sa") + F.col("sb")))).select("a", "b").distinct()
+    smaller = side("a").where((100 + percent) * F.col("ra") >= 2 * percent * F.col("sa"))
+    return smaller.join(side("b"), "shingle").where(
+        (F.col("ga") != F.col("gb")) & (F.struct("sa", "a") < F.struct("sb", "b"))
+        & ((100 + percent) * F.least("ra", "rb") >= percent * (F.col("sa") + F.col("sb")))).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75, bands: int = BANDS, rows: int = ROWS) -> DataFrame:

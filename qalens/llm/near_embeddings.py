@@ -67,25 +67,36 @@ def nearest_cells(vectors: np.ndarray, grid: Grid) -> np.ndarray:
     sides = [_distances(vectors[:, :half], grid.first), _distances(vectors[:, half:], grid.second)]
     orders = [np.argsort(side, 1, kind="stable") for side in sides]
     ranked = [np.take_along_axis(side, order, 1) for side, order in zip(sides, orders)]
-    i, j = np.divmod(np.arange(size * size), size)
-    near = (i + 1) * (j + 1) <= grid.visits
-    i, j = i[near], j[near]
+    counts = np.minimum(grid.visits // np.arange(1, min(size, grid.visits) + 1), size)
+    i = np.repeat(np.arange(len(counts)), counts)
+    j = np.arange(len(i)) - np.repeat(np.cumsum(counts) - counts, counts)
     pick = np.argsort(ranked[0][:, i] + ranked[1][:, j], 1, kind="stable")[:, :grid.visits]
     return np.take_along_axis(orders[0], i[pick], 1) * size + np.take_along_axis(orders[1], j[pick], 1)
 
 
+def cell_ranks(vectors: np.ndarray, cells: np.ndarray, grid: Grid) -> np.ndarray:
+    """How many cells each vector visits until it has visited the given one; cells are counted, not listed."""
+    half, ranks = grid.first.shape[1], []
+    sides = zip(_distances(vectors[:, :half], grid.first), _distances(vectors[:, half:], grid.second), cells)
+    for first, second, cell in sides:
+        row, column = divmod(int(cell), len(first))
+        # The cell's own row is counted apart, since rounding could miss the cell itself.
+        others = np.searchsorted(np.sort(second), first[row] + second[column] - np.delete(first, row), "right").sum()
+        ranks.append(others + (second <= second[column]).sum())
+    return np.array(ranks)
+
+
 def fitted_grid(sample: np.ndarray, size: int, threshold: float, recall: float) -> Grid:
     """Codebooks for the sample, and the visits after which ``recall`` of the neighbours at ``threshold`` are met."""
     draw, half = np.random.default_rng(7), sample.shape[1] // 2
     size = min(size, len(sample))
-    grid = Grid(codebook(sample[:, :half], size, draw), codebook(sample[:, half:], size, draw), size * size)
+    grid = Grid(codebook(sample[:, :half], size, draw), codebook(sample[:, half:], size, draw), 1)
     own = sample[draw.choice(len(sample), min(len(sample), 500), replace=False)]
     aside = draw.normal(size=own.shape)
     aside -= (aside * own).sum(1, keepdims=True) * own
     norms = np.sqrt((aside ** 2).sum(1, keepdims=True))
     other = threshold * own + np.sqrt(1 - threshold ** 2) * aside / np.where(norms > 0, norms, 1)
-    home = nearest_cells(other, grid._replace(visits=1))
-    visits = np.sort((nearest_cells(own, grid) == home).argmax(1)) + 1
+    visits = np.sort(cell_ranks(own, nearest_cells(other, grid)[:, 0], grid))
     return grid._replace(visits=int(visits[min(len(visits) - 1, int(np.ceil(recall * len(visits))))]))
 
 

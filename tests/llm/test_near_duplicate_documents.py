@@ -44,6 +44,10 @@ def test_groups_match_all_pairs(spark):
             words = draw.choices(vocabulary, k=draw.choice([5, 40, 120, 400]))
         base.append(words)
         rows.append((i, " ".join(words)))
+    template = draw.choices(vocabulary, k=200)
+    for i in range(500, 560):  # pages of one template, about as much alike as linked documents
+        own = draw.choice([18, 24, 28, 34])
+        rows.append((i, " ".join([f"page{i}x{j}" for j in range(own)] + template[:draw.choice([170, 200])])))
     rows.append((900, "long " * 200_000))
     rows.append((901, "x" * 3_000_000))
     frame = spark.createDataFrame([(i, t, i, "x") for i, t in rows], "doc_id long, text string, doc long, digest string")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from qalens.llm.near_embeddings import near_embeddings
+from qalens.llm.near_embeddings import Grid, cell_ranks, near_embeddings, nearest_cells
 
 SCHEMA = "vec_id long, embedding array<float>, label int, mark string, id long"
 
@@ -52,3 +52,13 @@ def test_groups_of_copies(spark):
     got = near_embeddings(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(got) == 1201 and {(r.n_links, r.component_id) for r in got} == {(1199, 0)}
     assert near_embeddings(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_counted_ranks_match_the_order_of_visits():
+    draw = np.random.default_rng(2)
+    grid = Grid(draw.normal(size=(9, 4)), draw.normal(size=(9, 4)), 81)
+    vectors, cells = draw.normal(size=(200, 8)), draw.integers(81, size=200)
+    order = nearest_cells(vectors, grid)
+    assert (np.sort(order, 1) == np.arange(81)).all()
+    assert (cell_ranks(vectors, cells, grid) == (order == cells[:, None]).argmax(1) + 1).all()
+    assert (nearest_cells(vectors, grid._replace(visits=7)) == order[:, :7]).all()
