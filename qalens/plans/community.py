@@ -264,6 +264,39 @@ def user_activity_summary(users: DataFrame, questions: DataFrame, answers: DataF
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
 
 
+def voting_graph(votes: DataFrame, vote_casts: DataFrame, questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Who votes for whom: up and down votes per voter and author, to spot mutual or targeted voting.
+
+    ``voter_share`` is the part of the voter's votes that this author got,
+    ``author_share`` the part of the author's votes that came from this voter, and
+    ``returned_votes`` how often the author voted for the voter. Votes without a known
+    voter or author and votes on one's own posts are left out. Votes are added up per
+    post and voter before they meet the posts, and totals per user are joined rather
+    than taken in a window, so a much-voted author doesn't become one long task.
+    """
+    shared_dir(votes.sparkSession)
+    authors = current_questions(questions.select("id", "last_activity_date", "owner_user_id")).drop("last_activity_date").unionByName(
+        distinct_by_id(answers.select("id", "owner_user_id"))).select(
+        F.col("id").alias("post_id"), F.col("owner_user_id").alias("author_id"))
+    voters = vote_casts.where("user_id is not null").select("id", F.col("user_id").alias("voter_id"))
+    cast = votes.where(F.col("vote_type_id").isin(2, 3)).select("id", "post_id", "vote_type_id").join(voters, "id").groupBy(
+        "post_id", "voter_id").agg(count_where(F.col("vote_type_id") == 2).alias("up_votes"),
+                                   count_where(F.col("vote_type_id") == 3).alias("down_votes"))
+    pairs = cast.join(authors, "post_id").where(F.col("voter_id") != F.col("author_id")).groupBy("voter_id", "author_id").agg(
+        F.sum("up_votes").alias("up_votes"), F.sum("down_votes").alias("down_votes")).withColumn(
+        "_n", F.col("up_votes") + F.col("down_votes")).checkpoint()
+    by_voter = pairs.groupBy("voter_id").agg(F.sum("_n").alias("_cast"))
+    by_author = pairs.groupBy("author_id").agg(F.sum("_n").alias("_received"))
+    back = pairs.select(F.col("author_id").alias("voter_id"), F.col("voter_id").alias("author_id"), F.col("_n").alias("_back"))
+    return pairs.join(by_voter, "voter_id").join(by_author, "author_id").join(back, ["voter_id", "author_id"], "left").select(
+        "voter_id", "author_id", "up_votes", "down_votes", (F.col("_n") / F.col("_cast")).alias("voter_share"),
+        (F.col("_n") / F.col("_received")).alias("author_share"), F.coalesce("_back", F.lit(0)).cast("long").alias("returned_votes"))
+
+
+def run_voting_graph(spark: SparkSession, root: str) -> DataFrame:
+    return voting_graph(*[scan_table(spark, t, root) for t in ("votes", "vote_casts", "questions", "answers")])
+
+
 def user_interaction_graph(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Weighted answerer-to-asker edges with reciprocity."""
     q = _cur(questions, "owner_user_id", "accepted_answer_id").select(

@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ["questions", "answers", "post_history", "comments", "votes", "users", "badges",
-          "post_links", "tag_catalog"]
+          "post_links", "tag_catalog", "vote_casts"]
 
 PLANS = Path(__file__).resolve().parents[1] / "qalens" / "plans"
 
