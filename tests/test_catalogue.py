@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from qalens.plans import marts, quality
 from qalens.sources import schemas
 
@@ -26,7 +28,10 @@ def test_legacy_posts_are_replaced_by_a_later_load(spark):
     assert sorted(map(tuple, found)) == [(2, None, None), (7, None, 12), (8, None, None)]
 
 
-def test_values_that_trade_places_with_nulls_are_other_rows(spark):
+@pytest.mark.parametrize("small", [quality.SMALL, 0])
+def test_values_that_trade_places_with_nulls_are_other_rows(spark, monkeypatch, small):
+    monkeypatch.setattr(quality, "SMALL", small)
     rows = spark.createDataFrame([(1, "x", None), (1, None, "x"), (1, None, "x"), (2, "x", "x"), (None, "x", None)],
                                  "id long, a string, b string")
-    assert [tuple(r) for r in quality.duplicate_keys(rows).collect()] == [(1, 3, 2)]
+    assert [tuple(r) for r in quality.check_unique_key({"things": rows}).collect()] == [("things", 1, 3, 2)]
+    assert quality.check_unique_key({"things": rows.where("id = 2")}).count() == 0
