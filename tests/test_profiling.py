@@ -1,11 +1,18 @@
-"""Table sizes, view quantiles and asker counts against direct computations."""
+"""Table sizes, view quantiles, asker counts and cleaned profiles against direct computations."""
 
 from __future__ import annotations
 
+import bisect
 import tempfile
+from collections import defaultdict
+from datetime import datetime
 from pathlib import Path
 
-from qalens.plans import profiling
+import pytest
+
+from qalens.operators.dedup import current_questions
+from qalens.plans import community, profiling
+from qalens.sources.tables import scan_table
 
 
 def test_sizes_count_data_files_without_rows(spark):
@@ -17,3 +24,41 @@ def test_sizes_count_data_files_without_rows(spark):
     assert len(files) == 2
     found = profiling.table_volumetrics(spark, root, ["things"]).collect()
     assert [tuple(r) for r in found] == [("things", 2, 3, 8 + 2 + 1 + 8, 0.0, sum(f.stat().st_size for f in files))]
+
+
+def test_view_quantiles_are_near_their_rank(spark, odd):
+    questions = scan_table(spark, "questions", odd)
+    views = defaultdict(list)
+    for r in current_questions(questions).select("creation_date", "view_count").collect():
+        if r.view_count is not None:
+            views[r.creation_date and r.creation_date.year].append(r.view_count)
+    found = profiling.view_count_quantiles(questions).where("views is not null").collect()
+    assert {r.year for r in found} == set(views) and len(found) == 3 * len(views)
+    for r in found:
+        ordered = sorted(views[r.year])
+        low, high = bisect.bisect_left(ordered, r.views), bisect.bisect_right(ordered, r.views)
+        assert low - 1 <= r.probability * len(ordered) <= high + 1
+
+
+def test_distinct_askers_are_close_to_the_exact_count(spark, odd):
+    questions = scan_table(spark, "questions", odd)
+    ids, askers = defaultdict(set), defaultdict(set)
+    for r in questions.select("id", "creation_date", "owner_user_id").collect():
+        year = r.creation_date and r.creation_date.year
+        ids[year] |= {r.id} - {None}
+        askers[year] |= {r.owner_user_id} - {None}
+    found = profiling.distinct_askers_approx(questions).collect()
+    assert {r.year: r.questions for r in found} == {year: len(i) for year, i in ids.items()}
+    for r in found:
+        assert r.approx_askers == pytest.approx(len(askers[r.year]), rel=0.03, abs=1)
+
+
+def test_cleaned_profiles(spark):
+    """The profiles are made up for the test."""
+    early, late = datetime(2015, 1, 1), datetime(2016, 1, 1)
+    rows = [(1, "  Ada \t  L ", " 36 ", "Paris ,France", early, late), (2, "", "36.5", "  ", late, early),
+            (3, None, None, None, None, late), (4, "x", "9" * 30, "a,b , c", late, late)]
+    users = spark.createDataFrame(rows, "id long, display_name string, age string, location string, "
+                                        "creation_date timestamp, last_access_date timestamp")
+    assert sorted(tuple(r) for r in community.user_profile_cleanup(users).collect()) == [
+        (1, "Ada L", 36, "Paris, France", False), (2, "", None, None, True), (3, None, None, None, None), (4, "x", None, "a, b, c", False)]
