@@ -112,9 +112,10 @@ def skipped_files(spark: SparkSession, path: str) -> DataFrame:
     for name, value in filters().items():
         values = numbered(stored.select(value.alias("value")).where("value is not null").distinct(), "value", out="number")
         ends = limits.select("file", F.explode(F.array(f"min_{name}", f"max_{name}")).alias("value")).join(values, "value")
-        reads = ends.groupBy("file").agg((F.max("number") - F.min("number") + 1).alias("n")).agg(F.sum("n").alias("reads"))
-        column = values.agg(F.count(F.lit(1)).alias("distinct_values")).withColumn("filter_column", F.lit(name)).join(
-            reads.withColumn("filter_column", F.lit(name)), "filter_column").withColumn("files", F.lit(files).cast("long"))
+        reads = ends.groupBy("file").agg((F.max("number") - F.min("number") + 1).alias("reads"))
+        column = values.select(F.lit(1).alias("one")).unionByName(reads.drop("file"), allowMissingColumns=True).agg(
+            F.count("one").alias("distinct_values"), F.sum("reads").alias("reads")).select(
+            F.lit(name).alias("filter_column"), "*", F.lit(files).cast("long").alias("files"))
         out = column if out is None else out.unionByName(column)
     average = F.try_divide("reads", "distinct_values")
     return out.select("filter_column", "distinct_values", "files", average.alias("avg_files_read"),
