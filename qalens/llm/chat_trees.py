@@ -17,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qalens.llm.fingerprints import release_memory
 from qalens.llm.stored import stored
 from qalens.llm.tokens import encoded, tokenizer, tokenizer_ranks
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 #: A tree that is larger goes on in a new sequence, which repeats the turns before.
 SEQUENCE_TOKENS = 1 << 15
+#: Rows hold whole conversations or sequences, so few of them may be read at once.
+GROUP_BYTES = 1 << 23
 LEARNED_ROLE = "assistant"
 
 TREES = ("ids array<int>, positions array<int>, turns array<struct<start:int,end:int,text_start:int,text_end:int,learned:boolean,"
@@ -95,6 +98,8 @@ def _built(ranks: bytes, limit: int):
                 row["chats"].append({"chat": chat.as_py(), "turn": path[-1][3]})
         if row:
             yield ended()
+        row = path = None
+        release_memory()
     return run
 
 
@@ -112,11 +117,11 @@ def chat_trees(conversations: DataFrame, ranks: str | None = None, limit: int =
     turns = conversations.select("conv_id", "turn", empty("role"), empty("text")).groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")).select(
         "conv_id", F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"))
-    chats = stored(turns.withColumn("chat", F.sha2(F.to_json("turns"), 256)), "chats")
+    chats = stored(turns.withColumn("chat", F.sha2(F.to_json("turns"), 256)), "chats", GROUP_BYTES)
     # Sorted by the fingerprints of their turns, conversations with the same start lie together.
     ordered = chats.dropDuplicates(["chat"]).select("chat", "turns", F.transform("turns", lambda t: F.xxhash64(
         t["role"], t["text"])).alias("path")).repartitionByRange("path").sortWithinPartitions("path", "chat")
-    trees = stored(ordered.select("chat", "turns").mapInArrow(_built(tokenizer_ranks(ranks), limit), TREES), "chat_trees")
+    trees = stored(ordered.select("chat", "turns").mapInArrow(_built(tokenizer_ranks(ranks), limit), TREES), "chat_trees", GROUP_BYTES)
     return trees, chats.select("conv_id", "chat")
 
 
@@ -143,6 +148,7 @@ def _read(ranks: bytes):
                         yield pa.RecordBatch.from_pylist(rows, _CHATS)
                         rows = []
                 yield pa.RecordBatch.from_pylist(rows, _CHATS)
+        release_memory()
     return run
 
 

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from qalens.sources.storage import job_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, group_bytes: int | None = None) -> DataFrame:
     """Write ``df`` once and read it back.
 
     Later steps then start from files that every executor sees, so a lost
-    executor costs its own tasks and not the steps before.
+    executor costs its own tasks and not the steps before. A reader unpacks up to
+    4096 rows of a row group at once; where single rows are large, ``group_bytes``
+    keeps the groups, and so the memory of a reading task, small.
     """
     spark = df.sparkSession
     path = job_dir(spark, name)
-    df.write.parquet(path)
+    df.write.options(**{"parquet.block.size": group_bytes} if group_bytes else {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

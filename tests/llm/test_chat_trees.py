@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 
 from qalens.llm.chat_trees import chat_digests, chat_trees, escaped, read_chats, unescaped
 
@@ -56,3 +59,12 @@ def test_escapes_are_reversible():
 
 def test_empty_table(spark):
     assert chat_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_few_sequences_are_read_at_once(spark):
+    """However many sequences a file has, a row group holds few, since a reader unpacks a whole group."""
+    rows = [(i, 0, "user", f"{i}" + " x" * 33_000) for i in range(250)]
+    trees, _ = chat_trees(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1))
+    files = [pq.ParquetFile(urlparse(f).path).metadata for f in trees.inputFiles()]
+    assert sum(f.num_rows for f in files) == 250 and max(f.num_rows for f in files) > 200
+    assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= 200
