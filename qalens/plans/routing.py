@@ -64,9 +64,12 @@ def suggested(rankings: DataFrame, asked: DataFrame, cautions: Sequence[float],
     out. So the work follows the number of different tag strings.
     """
     asked = asked.select(F.col("id").alias("question_id"), "owner_user_id", F.coalesce("tags", F.lit(ANY)).alias("tags"))
-    tag_sets = asked.select("tags").distinct().select("tags", F.explode(_tags_and_any()).alias("tag"))
+    # A few tags name hundreds of users by each caution. Without a fixed number of parts, Spark would
+    # go by the small size of the tags and gather the scores of all in one task.
+    parts = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tag_sets = asked.select("tags").repartition(parts, "tags").distinct().select("tags", F.explode(_tags_and_any()).alias("tag"))
     under_tag = F.when(F.col("tag") == ANY, 0.0).otherwise(F.col("answers") / (F.col("tag_answers") + F.col("caution")))
-    scores = tag_sets.join(rankings, "tag").withColumn("caution", F.explode(F.lit(list(cautions)))).groupBy(
+    scores = tag_sets.join(rankings, "tag").repartition(parts, "tags").withColumn("caution", F.explode(F.lit(list(cautions)))).groupBy(
         "tags", "caution", "user_id").agg((F.max("share") + F.sum(under_tag)).alias("score"))
     order = Window.partitionBy("tags", "caution").orderBy(F.desc("score"), "user_id")
     lists = scores.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).groupBy("tags", "caution").agg(

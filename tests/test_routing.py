@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from qalens.operators.dedup import current_questions
 from qalens.plans import routing
@@ -61,3 +62,12 @@ def test_answerers_who_keep_to_tags_are_found(spark):
         spark.createDataFrame(questions, "id long, creation_date timestamp, last_activity_date timestamp, owner_user_id long, tags string"),
         spark.createDataFrame(answers, "id long, parent_id long, creation_date timestamp, owner_user_id long"))
     assert found >= 2 * common and found >= 0.95 * sum(q[1] >= CUT for q in questions)
+
+
+def test_scores_are_spread_over_tasks(spark):
+    """Tags are small, but each names many users by every caution. The posts are made up for the test."""
+    rankings = spark.createDataFrame([("", u, 10, 1000, 0.01) for u in range(100)], "tag string, user_id long, answers long, tag_answers long, share double")
+    asked = spark.createDataFrame([(i, None, f"t{i}") for i in range(400)], "id long, owner_user_id long, tags string")
+    found = routing.suggested(rankings, asked, [10.0, 100.0])
+    assert found.count() == 400 * 2 * 10
+    assert found.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
