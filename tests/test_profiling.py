@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import re
 import tempfile
 from collections import defaultdict
 from datetime import datetime
@@ -62,3 +63,11 @@ def test_cleaned_profiles(spark):
                                         "creation_date timestamp, last_access_date timestamp")
     assert sorted(tuple(r) for r in community.user_profile_cleanup(users).collect()) == [
         (1, "Ada L", 36, "Paris, France", False), (2, "", None, None, True), (3, None, None, None, None), (4, "x", None, "a, b, c", False)]
+
+
+def test_asker_sketches_are_kept_per_year_only(spark, odd, capsys):
+    """A sketch takes 100 KB, so there must not be one for every question."""
+    profiling.distinct_askers_approx(spark.read.parquet(f"{odd}/questions.parquet")).explain("formatted")
+    steps = re.findall(r"Keys \[\d+\]: \[(.*?)\]\nFunctions \[\d+\]: \[(.*)", capsys.readouterr().out)
+    sketched = [keys for keys, functions in steps if "approx_count_distinct" in functions]
+    assert sketched and not [keys for keys in sketched if "id#" in keys]
